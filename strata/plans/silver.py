@@ -4,9 +4,9 @@ timestamp is a parameter so that one run stamps every table alike."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strata.functions.cleanse import (
     COUNTRY_CODES,
@@ -51,8 +51,11 @@ def latest_customer_records(crm_cust_info: DataFrame) -> DataFrame:
     )
 
 
-def clean_customer_columns(records: DataFrame, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
-    """The silver projection of raw customer records: trimmed names and decoded codes."""
+def clean_customer_columns(
+    records: DataFrame, load_ts: dt.datetime = DEFAULT_LOAD_TS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The silver projection of raw customer records: trimmed names and decoded codes, followed
+    by the columns ``keep`` unchanged."""
     return records.select(
         "cst_id",
         "cst_key",
@@ -62,6 +65,7 @@ def clean_customer_columns(records: DataFrame, load_ts: dt.datetime = DEFAULT_LO
         decode_code("cst_gndr", GENDER).alias("cst_gndr"),
         "cst_create_date",
         load_timestamp(load_ts).alias("dwh_create_date"),
+        *keep,
     )
 
 
