@@ -126,11 +126,17 @@ def parse_int_date(c: Column | str, strict: bool = False) -> Column:
 
     NULL, 0, a value that is not 8 characters long as decimal text, or an impossible calendar date
     gives NULL. With ``strict`` an impossible 8-digit date raises instead, as the source's loader
-    aborts on it.
+    aborts on it. The date is built from the digits by integer arithmetic, with no text parsing.
     """
-    text = col(c).cast("string")
-    parsed = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
-    return F.when(F.length(text) == 8, parsed)
+    v = col(c)
+    year, month, day = F.floor(v / 10000), F.floor(v / 100) % 100, v % 100
+    if strict:
+        built = F.make_date(year, month, day)
+    else:
+        built = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0)).cast("date")
+    # Exactly 8 characters as text: a positive 8-digit number (a negative one has at most 7 digits
+    # and never parses).
+    return F.when((v >= 10_000_000) & (v <= 99_999_999), built)
 
 
 def null_future_date(c: Column | str, as_of: dt.date) -> Column:

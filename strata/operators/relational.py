@@ -37,3 +37,17 @@ def preview_top(df: DataFrame, n: int = 10, order_by: Sequence[Column | str] | N
     if order_by:
         return df.orderBy(*order_by).limit(n)
     return df.limit(n)
+
+
+def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread ``df`` evenly over at least ``min_partitions`` partitions (default: the cluster's
+    parallelism) when its scan yields fewer, so per-row work runs on every core.
+
+    A scan of a large table already has more splits than cores, and is returned unchanged; only a
+    table stored in too few splits (for example one Parquet row group) pays a round-robin shuffle.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

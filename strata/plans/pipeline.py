@@ -126,16 +126,13 @@ def load_bronze(
         lines = lines_for(name)
         if lines.limit(1).count() == 0:
             raise extracts.ExtractLoadError(f"{name}: no delivered file")
-        parsed = extracts.parse_extract(lines, name)
-        per_file = (
-            parsed.filter(F.col("reason").isNotNull())
-            .groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
-        )
-        total, worst = per_file.agg(F.sum("n"), F.max("n")).collect()[0]
+        total, worst = extracts.reject_counts(lines, name).agg(
+            F.sum("rejected"), F.max("rejected")
+        ).collect()[0]
         run.rows_rejected = int(total or 0)
         if (worst or 0) > max_errors:
             raise extracts.ExtractLoadError(f"{name}: a file has {worst} rejected lines")
-        return tables.full_refresh(extracts.accepted_rows(parsed, name), wh.table("bronze", name))
+        return tables.full_refresh(extracts.accepted_rows(lines, name), wh.table("bronze", name))
 
     return _run_layer("bronze", BRONZE_ORDER, step, on_error,
                       lambda n: tables.truncate(spark, wh.table("bronze", n)))

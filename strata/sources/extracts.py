@@ -84,44 +84,63 @@ def lines_of_kind(lines: DataFrame, table: str) -> DataFrame:
     return lines.filter(F.col("file_name").endswith(suffix) & (F.col("line_no") != 1))
 
 
+def _split(lines: DataFrame, *keep: str) -> DataFrame:
+    return lines.select(*keep, split_line(F.col("line")).alias("fields"))
+
+
+def emit_if(condition: Column, row: Column) -> Column:
+    """A generator giving ``row`` (a struct) when ``condition`` holds and nothing otherwise.
+
+    Used instead of a filter on a parsed value: Catalyst would push such a filter below the
+    projection that splits the line and repeat the split at every field it reads.
+    """
+    return F.inline(F.when(condition, F.array(row)).otherwise(F.array()))
+
+
 def parse_extract(lines: DataFrame, table: str) -> DataFrame:
     """Every data line of ``table``'s files with its typed columns and ``reason`` (NULL when
     accepted), keeping ``file_name``, ``line_no`` and ``line``."""
     typed, reason = parse_fields(F.col("fields"), BRONZE[table])
-    return (
-        lines_of_kind(lines, table)
-        .select("file_name", "line_no", "line", split_line(F.col("line")).alias("fields"))
-        .select("file_name", "line_no", "line", *typed, reason.alias("reason"))
+    return _split(lines_of_kind(lines, table), "file_name", "line_no", "line").select(
+        "file_name", "line_no", "line", *typed, reason.alias("reason")
     )
 
 
-def files_over_limit(parsed: DataFrame, max_errors: int = DEFAULT_MAX_ERRORS, sample: int = 5) -> list:
-    """Up to ``sample`` files with more than ``max_errors`` rejected lines, with their counts.
+def accepted_rows(lines: DataFrame, table: str) -> DataFrame:
+    """Typed rows of the accepted data lines of ``table``'s files, one per line."""
+    typed, reason = parse_fields(F.col("fields"), BRONZE[table])
+    return _split(lines_of_kind(lines, table)).select(emit_if(reason.isNull(), F.struct(*typed)))
+
+
+def reject_counts(lines: DataFrame, table: str) -> DataFrame:
+    """``(file_name, lines, rejected)`` per delivered file of ``table``'s kind.
 
-    The count per file is aggregated map-side, so even a file holding most of the lines costs one
-    small shuffle; only the offending files, at most ``sample``, reach the driver.
+    Aggregated map-side, so even a file holding most of the lines costs one small shuffle.
     """
-    bad = (
-        parsed.filter(F.col("reason").isNotNull())
+    _, reason = parse_fields(F.col("fields"), BRONZE[table])
+    return (
+        _split(lines_of_kind(lines, table), "file_name")
         .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("rejected"))
-        .filter(F.col("rejected") > max_errors)
+        .agg(F.count(F.lit(1)).alias("lines"), F.count_if(reason.isNotNull()).alias("rejected"))
     )
-    return [(r.file_name, r.rejected) for r in bad.limit(sample).collect()]
 
 
-def accepted_rows(parsed: DataFrame, table: str) -> DataFrame:
-    return parsed.filter(F.col("reason").isNull()).select(*BRONZE[table].fieldNames())
+def files_over_limit(
+    lines: DataFrame, table: str, max_errors: int = DEFAULT_MAX_ERRORS, sample: int = 5
+) -> list:
+    """Up to ``sample`` files with more than ``max_errors`` rejected lines, with their counts;
+    only these few rows reach the driver."""
+    bad = reject_counts(lines, table).filter(F.col("rejected") > max_errors)
+    return [(r.file_name, r.rejected) for r in bad.limit(sample).collect()]
 
 
 def load_extract(lines: DataFrame, table: str, max_errors: int = DEFAULT_MAX_ERRORS) -> DataFrame:
     """Typed rows of ``table`` from its delivered files; raises ``ExtractLoadError`` when a file has
     more than ``max_errors`` rejected lines."""
-    parsed = parse_extract(lines, table)
-    bad = files_over_limit(parsed, max_errors)
+    bad = files_over_limit(lines, table, max_errors)
     if bad:
         raise ExtractLoadError(f"{table}: too many rejected lines in {bad}")
-    return accepted_rows(parsed, table)
+    return accepted_rows(lines, table)
 
 
 def reject_lines(lines: DataFrame, tables: Mapping[str, str] | None = None) -> DataFrame:
@@ -140,13 +159,13 @@ def reject_lines(lines: DataFrame, tables: Mapping[str, str] | None = None) -> D
         _, r = parse_fields(F.col("fields"), BRONZE[table])
         is_kind = F.col("kind") == table
         reason = F.when(is_kind, r) if reason is None else reason.when(is_kind, r)
+    row = F.struct("file_name", "line_no", "line", reason.alias("reason"))
     return (
         lines.filter(F.col("line_no") != 1)
         .select("file_name", "line_no", "line", kind.alias("kind"))
         .filter(F.col("kind").isNotNull())
         .select("file_name", "line_no", "line", "kind", split_line(F.col("line")).alias("fields"))
-        .select("file_name", "line_no", "line", reason.alias("reason"))
-        .filter(F.col("reason").isNotNull())
+        .select(emit_if(reason.isNotNull(), row))
     )
 
 

@@ -30,13 +30,12 @@ TABLE = "crm_sales_details"
 def accepted_sales(lines: DataFrame, max_errors: int = extracts.DEFAULT_MAX_ERRORS) -> DataFrame:
     """Accepted bronze sales rows of a set of whole delivered files; a file with more than
     ``max_errors`` rejected lines contributes nothing."""
-    parsed = extracts.parse_extract(lines, TABLE)
     bad = (
-        parsed.filter(F.col("reason").isNotNull())
-        .groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > max_errors).select("file_name")
+        extracts.reject_counts(lines, TABLE)
+        .filter(F.col("rejected") > max_errors)
+        .select("file_name")
     )
-    good = parsed.join(broadcast_if_small(bad), "file_name", "left_anti")
+    good = lines.join(broadcast_if_small(bad), "file_name", "left_anti")
     return extracts.accepted_rows(good, TABLE)
 
 
