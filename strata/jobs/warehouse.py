@@ -40,7 +40,7 @@ def given_tables(spark: SparkSession, tables_dir: str):
 def load_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the six bronze tables from the delivered file lines; one status row per table."""
     wh = new_warehouse(spark)
-    lines = pipeline.lines_from_table(bronze_jobs.source_lines(spark, tables_dir))
+    lines = pipeline.staged_lines(spark, bronze_jobs.source_lines(spark, tables_dir))
     audit = pipeline.load_bronze(spark, lines, wh, on_error="report")
     return audit.to_df(spark).select(
         "table_name", F.col("rows").alias("rows_loaded"), "rows_rejected", "status"
@@ -69,7 +69,7 @@ def publish_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_warehouse(spark: SparkSession, lines: DataFrame, wh: Warehouse) -> list[pipeline.Audit]:
     """Bronze load, silver refresh and gold publish as one job; stops at the first failure."""
-    bronze = pipeline.load_bronze(spark, pipeline.lines_from_table(lines), wh, on_error="report")
+    bronze = pipeline.load_bronze(spark, pipeline.staged_lines(spark, lines), wh, on_error="report")
     if not bronze.ok:
         return [bronze]
     silver = pipeline.load_silver(spark, pipeline.bronze_tables(spark, wh), wh, LOAD_TS, on_error="report")
@@ -157,3 +157,16 @@ PUBLISH_GOLD_SQL = " UNION ALL ".join(
 FULL_REFRESH_TABLE_SQL = "SELECT * FROM crm_sales_details"
 
 PUBLISH_VIEW_SQL = DIM_PRODUCTS_SQL
+
+# The bronze tables as parsed from the delivered lines; as CTEs they shadow the given tables, so
+# the silver and gold SQL above read the loaded bronze layer.
+_BRONZE_FROM_LINES = ",\n".join(f"{t} AS ({bronze_jobs.load_csv_sql(t)})" for t in BRONZE_ORDER)
+
+REFRESH_WAREHOUSE_SQL = f"""
+WITH {_BRONZE_FROM_LINES}
+""" + " UNION ALL ".join(
+    [f"SELECT 'bronze' AS layer, '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}"
+     for t in BRONZE_ORDER]
+    + [f"SELECT 'silver', '{t}', CAST(count(*) AS BIGINT) FROM ({SILVER_SQL[t]}) s" for t in SILVER_ORDER]
+    + [f"SELECT 'gold', '{v}', CAST(count(*) AS BIGINT) FROM ({sql}) g" for v, sql in GOLD_SQL.items()]
+)

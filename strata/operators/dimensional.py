@@ -92,11 +92,11 @@ def assign_surrogate_key(df: DataFrame, name: str, order_by: Sequence[Column | s
     )
     offsets, running = [], 0
     for p, n in counts:
-        offsets.extend([F.lit(p), F.lit(running)])
+        offsets.append((p, running))
         running += n
-    offset = F.create_map(*offsets)[F.col(part)] if offsets else F.lit(0).cast("long")
-    key = (offset + F.col(idx) + F.lit(1)).cast("long").alias(name)
-    return stored.select(key, *[F.col(c) for c in df.columns])
+    offset_table = spark.createDataFrame(offsets, f"{part} long, __strata_offset long")
+    key = (F.col("__strata_offset") + F.col(idx) + F.lit(1)).cast("long").alias(name)
+    return stored.join(F.broadcast(offset_table), part).select(key, *[F.col(c) for c in df.columns])
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

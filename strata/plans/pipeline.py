@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from strata.plans import gold, silver
 from strata.schemas import BRONZE, BRONZE_ORDER, SILVER, SILVER_ORDER, SOURCE_FILES
+from strata.session import scratch_path
 from strata.sources import extracts, tables
 from strata.sources.tables import Warehouse
 
@@ -105,6 +106,30 @@ def lines_from_table(lines: DataFrame) -> Callable[[str], DataFrame]:
     return lines_for
 
 
+def staged_lines(spark: SparkSession, lines: DataFrame) -> Callable[[str], DataFrame]:
+    """Delivered lines per bronze table, staged once partitioned by file kind.
+
+    One pass over the lines writes each kind to its own partition under the checkpoint folder, so
+    each table's load reads only its own lines instead of scanning all of them again (the file
+    name suffix cannot be pushed into the Parquet scan). Lines of other kinds are left out.
+    """
+    kind = None
+    for table, suffix in SOURCE_FILES.items():
+        hit = F.col("file_name").endswith(suffix)
+        kind = F.when(hit, F.lit(table)) if kind is None else kind.when(hit, F.lit(table))
+    path = scratch_path(spark, "lines-by-kind")
+    (
+        lines.select("file_name", "line_no", "line", kind.alias("kind"))
+        .filter(F.col("kind").isNotNull())
+        .write.partitionBy("kind").parquet(path)
+    )
+
+    def lines_for(table: str) -> DataFrame:
+        staged = spark.read.schema("file_name string, line_no bigint, line string, kind string")
+        return staged.parquet(path).filter(F.col("kind") == table).drop("kind")
+    return lines_for
+
+
 def load_bronze(
     spark: SparkSession,
     lines_for: Callable[[str], DataFrame],
@@ -124,11 +149,11 @@ def load_bronze(
 
     def step(name: str, run: TableRun) -> int:
         lines = lines_for(name)
-        if lines.limit(1).count() == 0:
-            raise extracts.ExtractLoadError(f"{name}: no delivered file")
-        total, worst = extracts.reject_counts(lines, name).agg(
-            F.sum("rejected"), F.max("rejected")
+        files, total, worst = extracts.reject_counts(lines, name).agg(
+            F.count(F.lit(1)), F.sum("rejected"), F.max("rejected")
         ).collect()[0]
+        if not files:
+            raise extracts.ExtractLoadError(f"{name}: no delivered file")
         run.rows_rejected = int(total or 0)
         if (worst or 0) > max_errors:
             raise extracts.ExtractLoadError(f"{name}: a file has {worst} rejected lines")

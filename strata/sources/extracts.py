@@ -113,15 +113,18 @@ def accepted_rows(lines: DataFrame, table: str) -> DataFrame:
 
 
 def reject_counts(lines: DataFrame, table: str) -> DataFrame:
-    """``(file_name, lines, rejected)`` per delivered file of ``table``'s kind.
+    """``(file_name, lines, rejected)`` per delivered file of ``table``'s kind; ``lines`` counts
+    the data lines, so a file holding only its header shows 0.
 
     Aggregated map-side, so even a file holding most of the lines costs one small shuffle.
     """
     _, reason = parse_fields(F.col("fields"), BRONZE[table])
+    data = F.col("line_no") != 1
+    of_kind = lines.filter(F.col("file_name").endswith(SOURCE_FILES[table]))
     return (
-        _split(lines_of_kind(lines, table), "file_name")
+        _split(of_kind, "file_name", "line_no")
         .groupBy("file_name")
-        .agg(F.count(F.lit(1)).alias("lines"), F.count_if(reason.isNotNull()).alias("rejected"))
+        .agg(F.count_if(data).alias("lines"), F.count_if(data & reason.isNotNull()).alias("rejected"))
     )
 
 
