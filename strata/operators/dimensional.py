@@ -129,3 +129,25 @@ def resolve_surrogate_keys(
     fk = "__strata_fk"
     joined = fact.withColumn(fk, condition_fact).join(keys, F.col(fk) == F.col(nk), "left")
     return joined.drop(fk, nk)
+
+
+def enrich_from_sources(
+    base: DataFrame, key: Column, sources: Sequence[tuple[DataFrame, Column]]
+) -> DataFrame:
+    """Left-join ``base`` to each source in turn where the source's key equals ``key``; a row
+    without a match keeps NULLs and several matches multiply it. Sources must not share column
+    names with ``base`` or with each other."""
+    out = base
+    for i, (src, src_key) in enumerate(sources):
+        k = f"__strata_src{i}"
+        out = out.join(src.withColumn(k, src_key), key == F.col(k), "left").drop(k)
+    return out
+
+
+def lookup_attributes(df: DataFrame, lookup: DataFrame, df_key: Column, lookup_key: Column,
+                      max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Left-join attributes from a lookup table; a miss leaves NULL attributes. The lookup is
+    broadcast when it is checked to be small."""
+    k = "__strata_lookup_key"
+    right = broadcast_if_small(lookup.withColumn(k, lookup_key), max_broadcast_rows)
+    return df.join(right, df_key == F.col(k), "left").drop(k)

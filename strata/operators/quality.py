@@ -159,3 +159,22 @@ def column_profile(df: DataFrame, table_name: str, lg_k: int = SKETCH_LG_K) -> D
         (F.col("__rows") - F.col("non_null")).cast("long").alias("null_count"),
         F.col("approx_distinct").cast("long").alias("approx_distinct"),
     )
+
+
+def match_products_to_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Product versions with every category whose id equals the derived category id (characters
+    1-5 of the raw key, '-' as '_'), ignoring case and trailing spaces: a check that derived ids
+    find their category."""
+    from strata.functions.cleanse import key_head
+
+    p = products.withColumn("cat_id", key_head("prd_key"))
+    return match_on_key(p, categories, F.col("cat_id"), F.col("id"))
+
+
+def match_products_to_sales(products: DataFrame, sales: DataFrame) -> DataFrame:
+    """Every (product version, order line) pair whose product number (characters 7 onward of the
+    raw key) equals the line's product, ignoring case and trailing spaces; many to many."""
+    from strata.functions.cleanse import key_tail
+
+    p = products.withColumn("__strata_number", key_tail("prd_key"))
+    return match_on_key(sales, p, F.col("sls_prd_key"), F.col("__strata_number")).drop("__strata_number")

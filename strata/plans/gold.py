@@ -15,6 +15,8 @@ from strata.operators.dimensional import (
     BROADCAST_MAX_ROWS,
     assign_surrogate_key,
     broadcast_if_small,
+    enrich_from_sources,
+    lookup_attributes,
     resolve_surrogate_keys,
 )
 from strata.operators.relational import current_rows
@@ -26,11 +28,11 @@ def enrich_customers(customers: DataFrame, demographics: DataFrame, locations: D
     Customer numbers compare ignoring case and trailing spaces; a customer without a match keeps
     NULLs and several matches multiply its rows.
     """
-    c = customers.alias("c")
-    d = demographics.select(match_key("cid").alias("d_key"), "bdate", "gen")
-    loc = locations.select(match_key("cid").alias("l_key"), "cntry")
-    ckey = match_key(F.col("c.cst_key"))
-    return c.join(d, ckey == F.col("d_key"), "left").join(loc, ckey == F.col("l_key"), "left")
+    d = demographics.select(F.col("cid").alias("d_cid"), "bdate", "gen")
+    loc = locations.select(F.col("cid").alias("l_cid"), "cntry")
+    return enrich_from_sources(
+        customers, match_key("cst_key"), [(d, match_key("d_cid")), (loc, match_key("l_cid"))]
+    ).drop("d_cid", "l_cid")
 
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
@@ -60,10 +62,11 @@ def dim_products(
     twice multiplies the product. Keys are numbered after the current-version filter, by start
     date, product number and product id.
     """
-    cats = categories.select(match_key("id").alias("cat_key"), "cat", "subcat", "maintenance")
-    cats = broadcast_if_small(cats, max_broadcast_rows)
+    cats = categories.select(F.col("id").alias("cat_ref"), "cat", "subcat", "maintenance")
     current = current_rows(products, "prd_end_dt")
-    rows = current.join(cats, match_key(current["cat_id"]) == F.col("cat_key"), "left").select(
+    rows = lookup_attributes(
+        current, cats, match_key("cat_id"), match_key("cat_ref"), max_broadcast_rows
+    ).select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"),

@@ -198,3 +198,12 @@ def read_extract_files(spark: SparkSession, paths: str | list[str]) -> DataFrame
         (F.col("lines_before") + F.col("pos") - F.col("first_pos") + 1).cast("long").alias("line_no"),
         "line",
     )
+
+
+def load_csv(
+    spark: SparkSession, path: str | list[str], table: str, max_errors: int = DEFAULT_MAX_ERRORS
+) -> DataFrame:
+    """Typed rows of bronze ``table`` from the delivered files at ``path`` (a file, folder glob or
+    list): header lines skipped, columns bound by position, malformed lines rejected, and
+    ``ExtractLoadError`` when one file has more than ``max_errors`` rejected lines."""
+    return load_extract(read_extract_files(spark, path), table, max_errors)

@@ -87,3 +87,11 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     name; returns what a reader of the view gets."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def publish_sql_view(spark: SparkSession, name: str, sql: str, persistent: bool = False) -> DataFrame:
+    """Publish SQL text as a named view, replacing an earlier one; a persistent view (``name``
+    qualified by a database) is stored in the catalog and recomputed on every read."""
+    kind = "VIEW" if persistent else "TEMPORARY VIEW"
+    spark.sql(f"CREATE OR REPLACE {kind} {name} AS {sql}")
+    return spark.table(name)

@@ -102,3 +102,11 @@ def test_reading_files_numbers_lines_across_splits(spark, tmp_path):
     finally:
         spark.conf.set(key, before)
     assert sorted((r.line_no, r.line) for r in rows) == [(i + 1, t) for i, t in enumerate(content)]
+
+
+def test_load_csv_reads_delivered_files(spark, tmp_path):
+    path = tmp_path / "d000" / "source_erp"
+    path.mkdir(parents=True)
+    (path / "PX_CAT_G1V2.csv").write_text("ID,CAT,SUBCAT,MAINTENANCE\nAC_BA, Accessories ,Bags,No\nCO_XX,,,\n")
+    rows = extracts.load_csv(spark, str(path / "PX_CAT_G1V2.csv"), "erp_px_cat_g1v2").collect()
+    assert sorted(tuple(r) for r in rows) == [("AC_BA", " Accessories ", "Bags", "No"), ("CO_XX", None, None, None)]

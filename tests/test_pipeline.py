@@ -88,3 +88,10 @@ def test_gold_views_read_silver_and_fact_reads_dimension_views(spark, sf0001):
     assert views["fact_sales"].count() >= sales
     keys = spark.table(wh.view("dim_products")).select("product_key")
     assert keys.distinct().count() == keys.count()
+
+
+def test_sql_view_replaces_and_reads_live(spark):
+    from strata.sources.tables import publish_sql_view
+    name = f"v{uuid.uuid4().hex[:8]}"
+    assert publish_sql_view(spark, name, "SELECT 1 AS a").collect()[0].a == 1
+    assert publish_sql_view(spark, name, "SELECT 2 AS a").collect()[0].a == 2
