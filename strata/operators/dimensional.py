@@ -14,6 +14,12 @@ from strata.session import scratch_path
 # Joins broadcast a side only when it has at most this many rows (checked, not estimated).
 BROADCAST_MAX_ROWS = 1_000_000
 
+# A window partitioned by key sorts each key group in one task; groups above this many rows use
+# the positional method instead (see ``rebuild_validity``).
+WINDOW_GROUP_MAX_ROWS = 1_000_000
+
+PART, IDX = "__strata_part", "__strata_idx"
+
 
 def asc_first(c: Column | str) -> Column:
     return col(c).asc_nulls_first()
@@ -45,58 +51,119 @@ def rebuild_validity(
     start: str,
     end: str,
     tie_break: Sequence[Column | str] = (),
+    max_group_rows: int = WINDOW_GROUP_MAX_ROWS,
 ) -> DataFrame:
     """Replace ``end`` by the day before the next version's ``start``; NULL for the last version.
 
-    Versions of one key are ordered by ``start`` (NULL first), then ``tie_break``. The delivered
-    end date is discarded.
+    Versions of one key are ordered by ``start`` (NULL first), then ``tie_break``; NULL keys form
+    one group. The delivered end date is discarded.
+
+    When every key has at most ``max_group_rows`` versions (a map-side aggregate tells), a window
+    per key does the work. Otherwise ``rebuild_validity_by_position`` does, which never sorts one
+    key's versions in a single task.
     """
-    w = Window.partitionBy(*[col(k) for k in keys]).orderBy(
-        asc_first(start), *[asc_first(t) for t in tie_break]
-    )
+    key_cols = [col(k) for k in keys]
+    biggest = df.groupBy(*key_cols).count().agg(F.max("count")).collect()[0][0] or 0
+    if biggest > max_group_rows:
+        return rebuild_validity_by_position(df, keys, start, end, tie_break)
+    w = Window.partitionBy(*key_cols).orderBy(asc_first(start), *[asc_first(t) for t in tie_break])
     return df.withColumn(end, F.date_sub(F.lead(F.col(start)).over(w), 1))
 
 
-def assign_surrogate_key(df: DataFrame, name: str, order_by: Sequence[Column | str]) -> DataFrame:
-    """Number all rows 1..N by ``order_by`` (ascending, NULL first), as a first column ``name``.
-
-    Gives the same keys as ``row_number()`` over a global window, without sending every row to one
-    task:
-
-    1. range-partition on the ordering and sort each partition; number rows within the partition;
-    2. write the result once under the checkpoint folder, which pins the partitioning (range
-       bounds are sampled, so two evaluations could disagree) and survives executor loss;
-    3. count rows per partition (one small row per partition) and turn the counts into offsets;
-    4. key = offset of the row's partition + its number within the partition.
+def rebuild_validity_by_position(
+    df: DataFrame,
+    keys: Sequence[Column | str],
+    start: str,
+    end: str,
+    tie_break: Sequence[Column | str] = (),
+) -> DataFrame:
+    """``rebuild_validity`` for keys of any size.
 
-    Rows equal on every ordering column get consecutive keys in arbitrary order, so pass enough
-    columns to make the order total where that matters.
+    All rows are pinned in one global order (key, start, tie-breaks, then a random value so that
+    even identical rows spread over partitions); each row's successor is the row at the next
+    position, found by an equi-join on the unique position. A row whose successor has the same
+    key ends the day before the successor's start.
+    """
+    spark = df.sparkSession
+    key_names = [f"__strata_k{i}" for i in range(len(keys))]
+    keyed = df.select(
+        "*", *[col(k).alias(n) for k, n in zip(keys, key_names)], F.rand(7).alias("__strata_salt")
+    )
+    order = [*[asc_first(n) for n in key_names], asc_first(start),
+             *[asc_first(t) for t in tie_break], F.col("__strata_salt")]
+    stored, counts = pin_in_order(keyed, order, "versions")
+
+    # Where the row after the last row of each partition lives: the next non-empty partition.
+    nexts = [(p, n, counts[i + 1][0] if i + 1 < len(counts) else None) for i, (p, n) in enumerate(counts)]
+    bounds = spark.createDataFrame(nexts, f"{PART} long, __strata_n long, __strata_next long")
+    last_in_part = F.col(IDX) + 1 >= F.col("__strata_n")
+    current = stored.join(F.broadcast(bounds), PART).select(
+        "*",
+        F.when(last_in_part, F.col("__strata_next")).otherwise(F.col(PART)).alias("__strata_np"),
+        F.when(last_in_part, F.lit(0)).otherwise(F.col(IDX) + 1).alias("__strata_ni"),
+    )
+    successor = stored.select(
+        F.col(PART).alias("__strata_sp"), F.col(IDX).alias("__strata_si"),
+        F.col(start).alias("__strata_next_start"),
+        *[F.col(n).alias(f"{n}_s") for n in key_names],
+    )
+    joined = current.join(
+        successor,
+        (F.col("__strata_np") == F.col("__strata_sp")) & (F.col("__strata_ni") == F.col("__strata_si")),
+        "left",
+    )
+    same_key = F.lit(True)
+    for n in key_names:
+        same_key = same_key & F.col(n).eqNullSafe(F.col(f"{n}_s"))
+    new_end = F.when(same_key, F.date_sub(F.col("__strata_next_start"), 1))
+    return joined.select(*[new_end.alias(c) if c == end else F.col(c) for c in df.columns])
+
+
+def pin_in_order(df: DataFrame, order: Sequence[Column], label: str) -> tuple[DataFrame, list[tuple[int, int]]]:
+    """Sort ``df`` globally by ``order`` across many partitions and pin the result.
+
+    Rows are range-partitioned on the ordering and sorted within each partition; each row gets
+    its partition (``__strata_part``) and its position within it (``__strata_idx``). The result is
+    written once under the checkpoint folder, which fixes the sampled range bounds (two
+    evaluations could otherwise disagree) and survives the loss of an executor. Returns the
+    stored rows and ``(partition, row count)`` for each non-empty partition, in order: one small
+    row per partition, bounded by the partition count rather than by the data.
     """
     spark = df.sparkSession
-    order = [asc_first(c) for c in order_by]
-    part, idx = "__strata_part", "__strata_idx"
     pid = F.spark_partition_id().cast("long")
     numbered = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn(part, pid)
-        .withColumn(idx, F.monotonically_increasing_id() - F.shiftleft(pid, 33))
+        .withColumn(PART, pid)
+        .withColumn(IDX, F.monotonically_increasing_id() - F.shiftleft(pid, 33))
     )
-    path = scratch_path(spark, "keys")
+    path = scratch_path(spark, label)
     numbered.write.parquet(path)
     stored = spark.read.parquet(path)
+    counts = sorted((r[0], r[1]) for r in stored.groupBy(PART).agg(F.count(F.lit(1))).collect())
+    return stored, counts
 
-    # One row per non-empty partition: bounded by the partition count, not by the data.
-    counts = sorted(
-        (r[0], r[1]) for r in stored.groupBy(part).agg(F.count(F.lit(1))).collect()
-    )
+
+def assign_surrogate_key(df: DataFrame, name: str, order_by: Sequence[Column | str]) -> DataFrame:
+    """Number all rows 1..N by ``order_by`` (ascending, NULL first), as a first column ``name``.
+
+    Gives the same keys as ``row_number()`` over a global window, without sending every row to one
+    task: the rows are pinned in global order (``pin_in_order``), and a row's key is its position
+    within its partition plus the row count of all earlier partitions, taken from a broadcast
+    table with one row per partition.
+
+    Rows equal on every ordering column get consecutive keys in arbitrary order, so pass enough
+    columns to make the order total where that matters.
+    """
+    spark = df.sparkSession
+    stored, counts = pin_in_order(df, [asc_first(c) for c in order_by], "keys")
     offsets, running = [], 0
     for p, n in counts:
         offsets.append((p, running))
         running += n
-    offset_table = spark.createDataFrame(offsets, f"{part} long, __strata_offset long")
-    key = (F.col("__strata_offset") + F.col(idx) + F.lit(1)).cast("long").alias(name)
-    return stored.join(F.broadcast(offset_table), part).select(key, *[F.col(c) for c in df.columns])
+    offset_table = spark.createDataFrame(offsets, f"{PART} long, __strata_offset long")
+    key = (F.col("__strata_offset") + F.col(IDX) + F.lit(1)).cast("long").alias(name)
+    return stored.join(F.broadcast(offset_table), PART).select(key, *[F.col(c) for c in df.columns])
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -78,3 +78,36 @@ def test_surrogate_key_plan_has_no_single_partition_exchange(spark):
     df = spark.range(1000).select((F.col("id") % 17).alias("a"))
     plan = plan_text(assign_surrogate_key(df, "key", ["a"]))
     assert "SinglePartition" not in plan
+
+
+version_rows = st.lists(
+    st.tuples(
+        st.one_of(st.none(), st.sampled_from(["A", "a ", "B", "C"])),
+        st.one_of(st.none(), st.dates(D(2020, 1, 1), D(2020, 1, 20))),
+        st.integers(0, 9),
+    ),
+    min_size=0, max_size=50,
+)
+
+
+@settings(max_examples=8, deadline=None)
+@given(rows=version_rows, partitions=st.integers(1, 5))
+def test_positional_validity_equals_window(spark, rows, partitions):
+    from strata.functions.cleanse import match_key
+    from strata.operators.dimensional import rebuild_validity_by_position
+    df = spark.createDataFrame(rows, "k string, s date, id int").withColumn("e", F.lit(None).cast("date"))
+    df = df.repartition(partitions)
+    by_window = rebuild_validity(df, [match_key("k")], "s", "e", ["id", "k"])
+    by_position = rebuild_validity_by_position(df, [match_key("k")], "s", "e", ["id", "k"])
+    assert multiset(by_position.collect()) == multiset(by_window.collect())
+
+
+def test_hot_key_takes_the_positional_path(spark):
+    from strata.functions.cleanse import match_key
+    # one key holds most rows; a tiny group limit forces the positional method
+    rows = [("HOT", D(2020, 1, 1) + dt.timedelta(days=i % 40), i) for i in range(300)] + [("cold", D(2020, 1, 1), 0)]
+    df = spark.createDataFrame(rows, "k string, s date, id int").withColumn("e", F.lit(None).cast("date"))
+    got = rebuild_validity(df, [match_key("k")], "s", "e", ["id"], max_group_rows=10)
+    w = Window.partitionBy(match_key("k")).orderBy("s", "id")
+    want = df.withColumn("e", F.date_sub(F.lead("s").over(w), 1))
+    assert multiset(got.collect()) == multiset(want.collect())
