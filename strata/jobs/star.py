@@ -75,6 +75,11 @@ def preview_top_dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame
     return preview_top(dim_customers(spark, tables_dir), 10)
 
 
+def preview_top_dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten arbitrary rows of the product dimension."""
+    return preview_top(dim_products(spark, tables_dir), 10)
+
+
 def sales_star_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each fact row with customer and product attributes resolved through the surrogate keys."""
     star = build_star(spark, tables_dir)

@@ -73,3 +73,24 @@ def test_star_edge_cases(spark):
     assert len(so2) == 1 and so2[0].product_key is None and so2[0].customer_key is None
     so3 = [r for r in rows if r.order_number == "SO3"]
     assert len(so3) == 1 and so3[0].product_key == prods[4].product_key
+
+
+def test_previews_are_rows_of_their_views(spark, sf0001):
+    from strata.jobs import star
+    for preview, full, key in (
+        (star.preview_top_dim_customers, star.dim_customers, "customer_key"),
+        (star.preview_top_dim_products, star.dim_products, "product_key"),
+    ):
+        rows = preview(spark, sf0001).collect()
+        everything = {tuple(r) for r in full(spark, sf0001).collect()}
+        assert len(rows) == min(10, len(everything))
+        assert all(tuple(r) in everything for r in rows)
+        assert len({getattr(r, key) for r in rows}) == len(rows)
+    fact = star.fact_sales(spark, sf0001)
+    top = star.preview_top_fact_sales(spark, sf0001).collect()
+    counts = {}
+    for r in fact.collect():
+        counts[tuple(r)] = counts.get(tuple(r), 0) + 1
+    assert len(top) == 10
+    for r in top:
+        assert counts.get(tuple(r), 0) >= sum(1 for t in top if t == r)
