@@ -132,7 +132,7 @@ def staged_lines(spark: SparkSession, lines: DataFrame) -> Callable[[str], DataF
 
 def load_bronze(
     spark: SparkSession,
-    lines_for: Callable[[str], DataFrame],
+    lines_for: Callable[[str], DataFrame] | str,
     wh: Warehouse,
     max_errors: int = extracts.DEFAULT_MAX_ERRORS,
     on_error: str = "raise",
@@ -142,8 +142,12 @@ def load_bronze(
 
     A table fails, and ends empty, when it has no file or one of its files has more than
     ``max_errors`` rejected lines. With ``on_error="raise"`` a failure raises ``LoadFailed``
-    (carrying the audit); with ``"report"`` the audit is returned.
+    (carrying the audit); with ``"report"`` the audit is returned. ``lines_for`` gives the
+    delivered lines of each table (``lines_from_folder``, ``lines_from_table``, ``staged_lines``);
+    a string is taken as the base path of a landing folder.
     """
+    if isinstance(lines_for, str):
+        lines_for = lines_from_folder(spark, lines_for)
     if create:
         ensure_layer(spark, wh, "bronze", BRONZE)
 
@@ -177,14 +181,17 @@ def bronze_tables(spark: SparkSession, wh: Warehouse) -> Callable[[str], DataFra
 
 def load_silver(
     spark: SparkSession,
-    bronze_for: Callable[[str], DataFrame],
+    bronze_for: Callable[[str], DataFrame] | None,
     wh: Warehouse,
     load_ts: dt.datetime | None = None,
     on_error: str = "raise",
     create: bool = True,
 ) -> Audit:
-    """Refresh the six silver tables from bronze in order, all stamped with one ``load_ts``."""
+    """Refresh the six silver tables from bronze in order, all stamped with one ``load_ts`` (the
+    start of the run when not given). ``bronze_for`` gives each bronze table by name; None reads
+    the warehouse's own bronze tables."""
     load_ts = load_ts or dt.datetime.now().replace(microsecond=0)
+    bronze_for = bronze_for or bronze_tables(spark, wh)
     if create:
         ensure_layer(spark, wh, "silver", SILVER)
 
