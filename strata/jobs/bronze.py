@@ -11,7 +11,9 @@ from strata.sources.parquet import read_table
 
 
 def source_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "source_lines")
+    """The delivered file lines, spread over all cores when stored in fewer splits: parsing is the
+    heaviest per-row work of the library."""
+    return read_table(spark, tables_dir, "source_lines", spread=True)
 
 
 def load_csv(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -54,7 +56,7 @@ def csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extracts.reject_lines(source_lines(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect), generated from the declared schemas.
+# The same results in DuckDB SQL, for cross-checking, generated from the declared schemas.
 def _value_sql(i: int) -> str:
     return f"nullif(f[{i + 1}], '')"
 

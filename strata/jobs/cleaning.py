@@ -47,7 +47,7 @@ def stamp_load_time(spark: SparkSession, tables_dir: str, load_ts: dt.datetime =
     return silver.stamp_load_time(read_table(spark, tables_dir, "erp_loc_a101"), load_ts)
 
 
-# Reference SQL (DuckDB dialect) stating the same results. trim(x, ' ') strips U+0020 only.
+# The same results in DuckDB SQL, for cross-checking. trim(x, ' ') strips U+0020 only.
 LOAD_TS_SQL = "TIMESTAMP '2025-01-01 00:00:00'"
 
 SILVER_CUSTOMERS_SQL = f"""

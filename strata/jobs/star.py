@@ -116,7 +116,7 @@ def fact_orphan_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.agg(*[F.sum(c).cast("long").alias(c) for c in both.columns])
 
 
-# Reference SQL (DuckDB dialect).
+# The same results in DuckDB SQL, for cross-checking.
 DIM_CUSTOMERS_SQL = f"""
 WITH c AS ({SILVER_CUSTOMERS_SQL}),
      d AS ({SILVER_DEMOGRAPHICS_SQL}),

@@ -123,7 +123,7 @@ def publish_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(name)
 
 
-# Reference SQL (DuckDB dialect).
+# The same results in DuckDB SQL, for cross-checking.
 LOAD_BRONZE_SQL = " UNION ALL ".join(
     f"""SELECT '{t}' AS table_name,
        CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS rows_loaded,

@@ -39,7 +39,7 @@ CUSTOMER_TIE_BREAK = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_s
 
 
 def as_of_date(load_ts: dt.datetime) -> dt.date:
-    """The reference date for 'in the future' checks: the day of the load."""
+    """The date that 'in the future' checks compare against: the day of the load."""
     return load_ts.date()
 
 

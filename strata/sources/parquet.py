@@ -21,7 +21,7 @@ def read_table(
     tables_dir: str,
     name: str,
     schema: StructType | None = None,
-    spread: bool = True,
+    spread: bool = False,
 ) -> DataFrame:
     """Read table ``name`` from ``tables_dir`` with its declared column order and types.
 

@@ -19,6 +19,7 @@ def lines_df(spark, rows):
     return spark.createDataFrame(rows, SOURCE_LINES)
 
 
+# Delivered lines made up for the test, deliberately malformed ones included.
 CUST_LINES = [
     (CUST_FILE, 1, "CST_ID,Whatever,Header,Case,Does,Not,Matter"),
     (CUST_FILE, 2, "1,AW1, Ann ,Lee,S,F,2020-01-31"),          # padding kept

@@ -30,6 +30,7 @@ def star(spark, products, categories, customers, demo, loc, sales):
 
 
 def test_star_edge_cases(spark):
+    # Rows made up for the test.
     products = [
         (1, "AA-BB-X1", "one", 5, "M ", D(2011, 7, 1), None),
         (2, "CC-DD-X1", "two", None, None, D(2012, 7, 1), D(2001, 1, 1)),

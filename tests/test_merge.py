@@ -28,6 +28,7 @@ def new_table(spark) -> str:
 
 def test_merge_keeps_the_higher_ranked_record(spark):
     table = new_table(spark)
+    # Customer records made up for the test.
     batches = [
         [(1, "AW1", "Old ", "A", "S", "F", D(2020, 1, 1)), (2, "AW2", "Bo", "B", "M", "M", D(2020, 1, 1))],
         [(1, "AW1", "New", "A", "M", "F", D(2021, 1, 1)), (2, "AW2", "Al", "B", "M", "M", D(2020, 1, 1)),

@@ -23,6 +23,7 @@ def delivered(folder, body):
 
 
 def test_bronze_stream_resumes_without_loss_or_repeats(spark):
+    # Extract lines made up for the test, deliberately malformed ones included.
     good = [f"SO{i},P-{i % 3},{i},20130101,20130105,20130110,10,1,10" for i in range(30)]
     f1 = delivered("d000", good[:10])
     f2 = delivered("d001", good[10:20] + ["SO99,P-1,1,2013,x,y,1,1,1"])  # one malformed line

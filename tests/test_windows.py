@@ -19,6 +19,7 @@ CUST = ("cst_id bigint, cst_key string, cst_firstname string, cst_lastname strin
 
 
 def test_silver_customers_keeps_newest_whole_row(spark):
+    # Customer records made up for the test.
     rows = [
         (1, "AW1", "Old", "A", "S", "M", D(2020, 1, 1)),
         (1, "AW1", None, None, "M", None, D(2020, 1, 3)),
