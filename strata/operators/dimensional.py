@@ -152,11 +152,15 @@ def assign_surrogate_key(df: DataFrame, name: str, order_by: Sequence[Column | s
     within its partition plus the row count of all earlier partitions, taken from a broadcast
     table with one row per partition.
 
-    Rows equal on every ordering column get consecutive keys in arbitrary order, so pass enough
-    columns to make the order total where that matters.
+    Rows equal on every ordering column get consecutive keys in arbitrary order (and may spread
+    over several partitions), so pass enough columns to make the order total where that matters.
     """
     spark = df.sparkSession
-    stored, counts = pin_in_order(df, [asc_first(c) for c in order_by], "keys")
+    # A random last sort key lets range partitioning split rows equal on every ordering column;
+    # such rows are interchangeable, so any order among them gives the same numbered rows.
+    salted = df.withColumn("__strata_salt", F.rand(11))
+    order = [asc_first(c) for c in order_by] + [F.col("__strata_salt")]
+    stored, counts = pin_in_order(salted, order, "keys")
     offsets, running = [], 0
     for p, n in counts:
         offsets.append((p, running))
@@ -198,16 +202,36 @@ def resolve_surrogate_keys(
     return joined.drop(fk, nk)
 
 
+def left_join_split_hot(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` on ``left_key = right_key``, safe when one right key holds a
+    large share of the right rows.
+
+    Adaptive execution can split a skewed partition only on the side an outer join preserves, so
+    a hot key on the right would be joined in one task. This computes the same rows as an inner
+    join, which adaptive execution may split on either side, plus the left rows without a match,
+    found by an anti join against the distinct right keys (a hot key is reduced to one row by a
+    map-side aggregate before that shuffle). NULL keys never match.
+    """
+    lk, rk = "__strata_ljk", "__strata_rjk"
+    left_k = left.withColumn(lk, left_key)
+    right_k = right.withColumn(rk, right_key)
+    matched = left_k.join(right_k, F.col(lk) == F.col(rk), "inner").drop(lk, rk)
+    keys = right_k.select(rk).filter(F.col(rk).isNotNull()).distinct()
+    unmatched = left_k.join(keys, F.col(lk) == F.col(rk), "left_anti").drop(lk)
+    padding = [F.lit(None).cast(t).alias(c) for c, t in right.dtypes]
+    return matched.unionByName(unmatched.select(*left.columns, *padding))
+
+
 def enrich_from_sources(
     base: DataFrame, key: Column, sources: Sequence[tuple[DataFrame, Column]]
 ) -> DataFrame:
     """Left-join ``base`` to each source in turn where the source's key equals ``key``; a row
     without a match keeps NULLs and several matches multiply it. Sources must not share column
-    names with ``base`` or with each other."""
+    names with ``base`` or with each other. Each join stays parallel when a source key is hot
+    (``left_join_split_hot``)."""
     out = base
-    for i, (src, src_key) in enumerate(sources):
-        k = f"__strata_src{i}"
-        out = out.join(src.withColumn(k, src_key), key == F.col(k), "left").drop(k)
+    for src, src_key in sources:
+        out = left_join_split_hot(out, src, key, src_key)
     return out
 
 

@@ -112,3 +112,20 @@ def test_hot_key_takes_the_positional_path(spark):
     w = Window.partitionBy(match_key("k")).orderBy("s", "id")
     want = df.withColumn("e", F.date_sub(F.lead("s").over(w), 1))
     assert multiset(got.collect()) == multiset(want.collect())
+
+
+def test_left_join_split_hot_equals_left_join(spark):
+    from strata.operators.dimensional import left_join_split_hot
+    # rows made up for the test: key 1 is hot on the right, key 3 has no match, NULL never matches
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (None, "d"), (1, "e")], "k int, l string")
+    right = spark.createDataFrame([(1, i) for i in range(200)] + [(2, 7), (None, 9)], "rk int, r int")
+    got = left_join_split_hot(left, right, F.col("k"), F.col("rk"))
+    want = left.join(right, F.col("k") == F.col("rk"), "left")
+    assert got.columns == want.columns
+    assert multiset(got.collect()) == multiset(want.collect())
+
+
+def test_surrogate_keys_split_identical_rows(spark):
+    df = spark.range(3000).select(F.lit(1).alias("a"))
+    keyed = assign_surrogate_key(df.repartition(4), "key", ["a"])
+    assert sorted(r.key for r in keyed.collect()) == list(range(1, 3001))
