@@ -202,19 +202,32 @@ def resolve_surrogate_keys(
     return joined.drop(fk, nk)
 
 
-def left_join_split_hot(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column) -> DataFrame:
+def left_join_split_hot(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: Column,
+    right_key: Column,
+    max_key_rows: int | None = WINDOW_GROUP_MAX_ROWS,
+) -> DataFrame:
     """``left`` LEFT JOIN ``right`` on ``left_key = right_key``, safe when one right key holds a
-    large share of the right rows.
+    large share of the right rows. NULL keys never match.
 
     Adaptive execution can split a skewed partition only on the side an outer join preserves, so
-    a hot key on the right would be joined in one task. This computes the same rows as an inner
-    join, which adaptive execution may split on either side, plus the left rows without a match,
-    found by an anti join against the distinct right keys (a hot key is reduced to one row by a
-    map-side aggregate before that shuffle). NULL keys never match.
+    a hot key on the right would be joined in one task. When some right key has more than
+    ``max_key_rows`` rows (a map-side aggregate tells; None skips the check), the join is
+    computed as an inner join, which adaptive execution may split on either side, plus the left
+    rows without a match, found by an anti join against the distinct right keys (a hot key is
+    reduced to one row before that shuffle). Otherwise it is a plain left join.
     """
     lk, rk = "__strata_ljk", "__strata_rjk"
     left_k = left.withColumn(lk, left_key)
     right_k = right.withColumn(rk, right_key)
+    if max_key_rows is not None:
+        biggest = (
+            right_k.filter(F.col(rk).isNotNull()).groupBy(rk).count().agg(F.max("count")).collect()[0][0]
+        ) or 0
+        if biggest <= max_key_rows:
+            return left_k.join(right_k, F.col(lk) == F.col(rk), "left").drop(lk, rk)
     matched = left_k.join(right_k, F.col(lk) == F.col(rk), "inner").drop(lk, rk)
     keys = right_k.select(rk).filter(F.col(rk).isNotNull()).distinct()
     unmatched = left_k.join(keys, F.col(lk) == F.col(rk), "left_anti").drop(lk)

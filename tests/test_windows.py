@@ -119,10 +119,11 @@ def test_left_join_split_hot_equals_left_join(spark):
     # rows made up for the test: key 1 is hot on the right, key 3 has no match, NULL never matches
     left = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (None, "d"), (1, "e")], "k int, l string")
     right = spark.createDataFrame([(1, i) for i in range(200)] + [(2, 7), (None, 9)], "rk int, r int")
-    got = left_join_split_hot(left, right, F.col("k"), F.col("rk"))
     want = left.join(right, F.col("k") == F.col("rk"), "left")
-    assert got.columns == want.columns
-    assert multiset(got.collect()) == multiset(want.collect())
+    for limit in (10, None, 1000):  # split path, split path without the check, plain path
+        got = left_join_split_hot(left, right, F.col("k"), F.col("rk"), max_key_rows=limit)
+        assert got.columns == want.columns
+        assert multiset(got.collect()) == multiset(want.collect())
 
 
 def test_surrogate_keys_split_identical_rows(spark):
