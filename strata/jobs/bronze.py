@@ -61,7 +61,7 @@ def _value_sql(i: int) -> str:
     return f"nullif(f[{i + 1}], '')"
 
 
-def _checks_sql(table: str) -> tuple[list[str], str]:
+def _field_rules_sql(table: str) -> tuple[list[str], str]:
     typed, ok = [], []
     for i, fld in enumerate(BRONZE[table].fields):
         v = _value_sql(i)
@@ -86,7 +86,7 @@ def _checks_sql(table: str) -> tuple[list[str], str]:
 
 def parsed_lines_sql(table: str) -> str:
     """Every data line of ``table``'s files with typed columns and the reject reason."""
-    typed, reason = _checks_sql(table)
+    typed, reason = _field_rules_sql(table)
     return f"""
 SELECT file_name, line_no, line, {', '.join(typed)}, {reason} AS reason
 FROM (SELECT file_name, line_no, line, string_split(line, ',') AS f
