@@ -196,10 +196,26 @@ def resolve_surrogate_keys(
     """
     nk = "__strata_nk"
     keys = dim.select(condition_dim.alias(nk), F.col(surrogate)).filter(F.col(nk).isNotNull())
-    keys = broadcast_if_small(keys, max_broadcast_rows)
-    fk = "__strata_fk"
-    joined = fact.withColumn(fk, condition_fact).join(keys, F.col(fk) == F.col(nk), "left")
-    return joined.drop(fk, nk)
+    return left_join_checked(fact, keys, condition_fact, F.col(nk), max_broadcast_rows).drop(nk)
+
+
+def left_join_checked(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: Column,
+    right_key: Column,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` on ``left_key = right_key``: a broadcast join when ``right`` is
+    checked to have at most ``max_broadcast_rows`` rows (``left`` is then not shuffled at all),
+    otherwise a shuffled join that stays parallel when a key is hot on either side
+    (``left_join_split_hot``)."""
+    lk, rk = "__strata_lck", "__strata_rck"
+    right_k = right.withColumn(rk, right_key)
+    if right_k.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        joined = left.withColumn(lk, left_key).join(F.broadcast(right_k), F.col(lk) == F.col(rk), "left")
+        return joined.drop(lk, rk)
+    return left_join_split_hot(left, right, left_key, right_key)
 
 
 def left_join_split_hot(
@@ -250,8 +266,6 @@ def enrich_from_sources(
 
 def lookup_attributes(df: DataFrame, lookup: DataFrame, df_key: Column, lookup_key: Column,
                       max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Left-join attributes from a lookup table; a miss leaves NULL attributes. The lookup is
-    broadcast when it is checked to be small."""
-    k = "__strata_lookup_key"
-    right = broadcast_if_small(lookup.withColumn(k, lookup_key), max_broadcast_rows)
-    return df.join(right, df_key == F.col(k), "left").drop(k)
+    """Left-join attributes from a lookup table; a miss leaves NULL attributes and a key listed
+    twice multiplies the row. The lookup is broadcast when it is checked to be small."""
+    return left_join_checked(df, lookup, df_key, lookup_key, max_broadcast_rows)

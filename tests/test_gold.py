@@ -95,3 +95,23 @@ def test_previews_are_rows_of_their_views(spark, sf0001):
     assert len(top) == 10
     for r in top:
         assert counts.get(tuple(r), 0) >= sum(1 for t in top if t == r)
+
+
+def test_shuffled_joins_equal_broadcast_joins(spark, sf0001):
+    from strata.sources.parquet import read_table
+    from tests.helpers import multiset
+
+    def t(name):
+        return read_table(spark, sf0001, name)
+
+    cust = gold.dim_customers(silver.silver_customers(t("crm_cust_info")),
+                              silver.silver_demographics(t("erp_cust_az12")),
+                              silver.silver_locations(t("erp_loc_a101")))
+    sales = silver.silver_sales(t("crm_sales_details"))
+    results = []
+    for limit in (1_000_000, 0):  # broadcast, then shuffled joins
+        prod = gold.dim_products(silver.silver_products(t("crm_prd_info")),
+                                 silver.silver_categories(t("erp_px_cat_g1v2")), max_broadcast_rows=limit)
+        fact = gold.fact_sales(sales, prod, cust, max_broadcast_rows=limit)
+        results.append((multiset(prod.collect()), multiset(fact.collect())))
+    assert results[0] == results[1]
