@@ -172,19 +172,25 @@ def reject_lines(lines: DataFrame, tables: Mapping[str, str] | None = None) -> D
     )
 
 
-def read_extract_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Lines ``(file_name, line_no, line)`` of delivered text files, numbered from 1 per file.
-
-    Files are read in parallel splits. A row's number within its split comes from its position in
-    the split, and the lines of earlier splits of the same file are counted from a small table with
-    one row per split. Nothing is collected on the driver.
-    """
-    raw = spark.read.text(paths).select(
+def raw_text_lines(df: DataFrame) -> DataFrame:
+    """``(file_name, block_start, line)`` of a text-file DataFrame (batch or stream), from the
+    file metadata Spark attaches to each row."""
+    return df.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("pos"),
         F.col("value").alias("line"),
     )
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Lines ``(file_name, line_no, line)`` numbered from 1 per file, from ``raw_text_lines``.
+
+    A row's number within its split comes from its position in the split, and the lines of
+    earlier splits of the same file are counted from a small table with one row per split.
+    Nothing is collected on the driver. ``raw`` must read the same files in the same way each
+    time it is evaluated, as a file scan does.
+    """
+    raw = raw.withColumn("pos", F.monotonically_increasing_id())
     per_block = raw.groupBy("file_name", "block_start").agg(
         F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("n")
     )
@@ -200,6 +206,14 @@ def read_extract_files(spark: SparkSession, paths: str | list[str]) -> DataFrame
     )
 
 
+def read_extract_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines ``(file_name, line_no, line)`` of delivered text files, numbered from 1 per file.
+
+    Files are read in parallel splits (see ``number_lines``).
+    """
+    return number_lines(raw_text_lines(spark.read.text(paths)))
+
+
 def load_csv(
     spark: SparkSession, path: str | list[str], table: str, max_errors: int = DEFAULT_MAX_ERRORS
 ) -> DataFrame:

@@ -62,6 +62,35 @@ def start_bronze_sales_ingest(
     return writer.start()
 
 
+def start_bronze_sales_file_ingest(
+    spark: SparkSession,
+    landing_glob: str,
+    table_path: str,
+    checkpoint: str,
+    max_errors: int = extracts.DEFAULT_MAX_ERRORS,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start ingesting delivered ``sales_details.csv`` text files matching ``landing_glob``
+    (for example ``/landing/*/source_crm/sales_details.csv``) as they arrive.
+
+    The file source hands each file whole to one micro-batch, where its lines are numbered and
+    parsed like the batch load; output and restarts behave as in ``start_bronze_sales_ingest``.
+    """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = extracts.raw_text_lines(reader.load(landing_glob))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        lines = extracts.number_lines(batch)
+        accepted_sales(lines, max_errors).write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+
+    writer = raw.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 def read_bronze_sales(spark: SparkSession, table_path: str) -> DataFrame:
     """The bronze sales table written by ``start_bronze_sales_ingest``."""
     schema = StructType(BRONZE[TABLE].fields + [StructField("batch_id", LongType())])

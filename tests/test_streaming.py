@@ -56,3 +56,26 @@ def test_silver_stream_equals_batch_cleaning(spark, sf0001):
         sales.start_silver_sales_stream(spark, landing, table, checkpoint, max_files_per_trigger=1).awaitTermination()
     got = sales.read_silver_sales(spark, table).collect()
     assert multiset(got) == multiset(silver_sales(rows).collect())
+
+
+def test_file_stream_equals_batch_load_of_the_same_files(spark, tmp_path):
+    # Extract files made up for the test, one with a malformed line.
+    root = scratch_path(spark, "test-file-stream")
+    landing, table, checkpoint = tmp_path / "landing", f"{root}/table", f"{root}/ckpt"
+    bodies = {
+        "d000": [f"SO{i},P-{i % 3},{i},20130101,20130105,20130110,10,1,10" for i in range(5)],
+        "d001": ["SO9,P-1,1,2013,x,y,1,1,1"] + [f"SO{i},P-1,{i},20130101,20130105,20130110,5,1,5" for i in range(4)],
+        "d002": [f"SO{i},P-2,{i},20130101,20130105,20130110,7,1,7" for i in range(3)],
+    }
+    for arrival in (["d000", "d001"], ["d002"]):
+        for folder in arrival:
+            path = landing / folder / "source_crm"
+            path.mkdir(parents=True)
+            (path / "sales_details.csv").write_text("\n".join([HEADER] + bodies[folder]) + "\n")
+        sales.start_bronze_sales_file_ingest(
+            spark, f"{landing}/*/{SALES_FILE}", table, checkpoint, max_files_per_trigger=1
+        ).awaitTermination()
+    got = sales.read_bronze_sales(spark, table).collect()
+    want = extracts.load_csv(spark, f"{landing}/*/{SALES_FILE}", "crm_sales_details").collect()
+    assert len(got) == 12
+    assert multiset(got) == multiset(want)
