@@ -15,11 +15,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings this library is written for: adaptive execution re-plans joins and partition counts
-# from runtime sizes and splits skewed join partitions.
+# from runtime sizes and splits skewed join partitions; scans and shuffles aim at partitions of a
+# few hundred MB, which fit comfortably in an executor core's memory share. On a large cluster
+# also set spark.sql.shuffle.partitions high (for example 4 x total cores, or more for inputs of
+# many terabytes) and let adaptive execution coalesce what turns out small.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
 }
 
