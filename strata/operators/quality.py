@@ -94,12 +94,14 @@ def without_match(
     right_keys: DataFrame,
     left_key: Column,
     right_key: Column,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Rows of ``left`` whose key (compared ignoring case and trailing spaces) matches no key of
-    ``right_keys``; a NULL key never matches, so such rows are kept."""
+    ``right_keys``; a NULL key never matches, so such rows are kept.
+
+    The right keys are reduced to distinct values map-side; adaptive execution then broadcasts
+    them if the materialised set turns out small, and otherwise splits skewed left partitions.
+    """
     keys = right_keys.select(match_key(right_key).alias("__strata_rk")).distinct()
-    keys = broadcast_if_small(keys, max_broadcast_rows)
     lk = "__strata_lk"
     return (
         left.withColumn(lk, match_key(left_key))

@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType
 
-from strata.operators.dimensional import broadcast_if_small
 from strata.schemas import BRONZE, MAX_TEXT_LENGTH, SOURCE_FILES
 
 DEFAULT_MAX_ERRORS = 10
@@ -198,7 +197,8 @@ def number_lines(raw: DataFrame) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     per_block = per_block.withColumn("lines_before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    per_block = broadcast_if_small(per_block.select("file_name", "block_start", "first_pos", "lines_before"))
+    # One row per split: adaptive execution broadcasts this table when it is small.
+    per_block = per_block.select("file_name", "block_start", "first_pos", "lines_before")
     return raw.join(per_block, ["file_name", "block_start"]).select(
         "file_name",
         (F.col("lines_before") + F.col("pos") - F.col("first_pos") + 1).cast("long").alias("line_no"),

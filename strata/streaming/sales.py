@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from strata.operators.dimensional import broadcast_if_small
 from strata.plans import silver
 from strata.schemas import BRONZE, SILVER, SOURCE_LINES
 from strata.sources import extracts
@@ -35,7 +34,7 @@ def accepted_sales(lines: DataFrame, max_errors: int = extracts.DEFAULT_MAX_ERRO
         .filter(F.col("rejected") > max_errors)
         .select("file_name")
     )
-    good = lines.join(broadcast_if_small(bad), "file_name", "left_anti")
+    good = lines.join(bad, "file_name", "left_anti")
     return extracts.accepted_rows(good, TABLE)
 
 
