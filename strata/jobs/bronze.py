@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType
 
-from strata.schemas import BRONZE, MAX_TEXT_LENGTH, SOURCE_FILES
-from strata.sources import extracts
+from strata.plans import pipeline
+from strata.schemas import BRONZE, MAX_TEXT_LENGTH, QUARANTINE_TABLE, SOURCE_FILES
+from strata.sources import extracts, tables
 from strata.sources.parquet import read_table
 
 
@@ -52,8 +53,11 @@ def load_px_cat_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every delivered line the bronze load rejects, with its place in the file and the fault."""
-    return extracts.reject_lines(source_lines(spark, tables_dir))
+    """Every delivered line the bronze load rejects, with its place in the file and the fault,
+    written to the quarantine table of a fresh warehouse and read back from it."""
+    wh = tables.new_warehouse(spark)
+    pipeline.quarantine_rejects(spark, source_lines(spark, tables_dir), wh)
+    return spark.table(wh.table("bronze", QUARANTINE_TABLE))
 
 
 # The same results in DuckDB SQL, for cross-checking, generated from the declared schemas.

@@ -3,7 +3,6 @@ warehouse of its own under the session's checkpoint folder."""
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +20,9 @@ from strata.jobs.cleaning import (
 from strata.jobs.star import DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, FACT_SALES_SQL, build_dim_products
 from strata.plans import pipeline
 from strata.schemas import BRONZE, BRONZE_ORDER, SILVER_ORDER
-from strata.session import scratch_path
 from strata.sources import tables
 from strata.sources.parquet import read_table
-from strata.sources.tables import Warehouse
-
-
-def new_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse with its own database names and storage folder."""
-    return Warehouse(location=scratch_path(spark, "warehouse"), prefix=f"strata_{uuid.uuid4().hex[:8]}_")
+from strata.sources.tables import Warehouse, new_warehouse
 
 
 def given_tables(spark: SparkSession, tables_dir: str):

@@ -167,6 +167,14 @@ def load_bronze(
                       lambda n: tables.truncate(spark, wh.table("bronze", n)))
 
 
+def quarantine_rejects(spark: SparkSession, lines: DataFrame, wh: Warehouse) -> int:
+    """Replace the bronze quarantine table with every delivered line the bronze load rejects
+    (``file_name, line_no, line, reason``), checked for all kinds in one pass over the lines;
+    returns the number of lines quarantined."""
+    table = tables.create_quarantine_table(spark, wh)
+    return tables.full_refresh(extracts.reject_lines(lines), table)
+
+
 def ensure_layer(spark: SparkSession, wh: Warehouse, layer: str, schemas: Mapping) -> None:
     """Create the layer's tables unless they all exist already."""
     missing = [n for n in schemas if not spark.catalog.tableExists(wh.table(layer, n))]

@@ -101,3 +101,7 @@ GOLD = {
 
 # One row per text line of a delivered extract file.
 SOURCE_LINES = _schema(("file_name", S), ("line_no", L), ("line", S))
+
+# Rejected delivered lines with the fault: 'fields' (wrong field count) or 'value'.
+QUARANTINE = _schema(("file_name", S), ("line_no", L), ("line", S), ("reason", S))
+QUARANTINE_TABLE = "load_rejects"

@@ -7,13 +7,15 @@ are declared ``VARCHAR(50)``, which Spark enforces on every insert.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from strata.schemas import MAX_TEXT_LENGTH
+from strata.schemas import MAX_TEXT_LENGTH, QUARANTINE, QUARANTINE_TABLE
+from strata.session import scratch_path
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,24 @@ def create_layer_tables(spark: SparkSession, wh: Warehouse, layer: str, schemas:
         spark.sql(f"CREATE TABLE `{db}`.`{name}` ({column_ddl(schema)}) USING parquet")
 
 
+def create_quarantine_table(spark: SparkSession, wh: Warehouse) -> str:
+    """Create the bronze quarantine table for rejected lines unless it exists; its text is not
+    length-limited, since an over-long line is one reason to quarantine it."""
+    db = wh.database("bronze")
+    location = f" LOCATION '{wh.location.rstrip('/')}/{db}.db'" if wh.location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`{location}")
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in QUARANTINE.fields)
+    name = wh.table("bronze", QUARANTINE_TABLE)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet")
+    return name
+
+
+def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse with its own database names and storage folder under the checkpoint
+    folder."""
+    return Warehouse(location=scratch_path(spark, "warehouse"), prefix=f"strata_{uuid.uuid4().hex[:8]}_")
+
+
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """All of a table or view, by name."""
     return spark.table(name)

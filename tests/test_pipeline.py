@@ -95,3 +95,14 @@ def test_sql_view_replaces_and_reads_live(spark):
     name = f"v{uuid.uuid4().hex[:8]}"
     assert publish_sql_view(spark, name, "SELECT 1 AS a").collect()[0].a == 1
     assert publish_sql_view(spark, name, "SELECT 2 AS a").collect()[0].a == 2
+
+
+def test_quarantine_table_holds_rejects_and_reruns_replace(spark, sf0001):
+    from strata.schemas import QUARANTINE_TABLE
+    lines = bronze_jobs.source_lines(spark, sf0001)
+    wh = fresh_warehouse(spark)
+    first = pipeline.quarantine_rejects(spark, lines, wh)
+    second = pipeline.quarantine_rejects(spark, lines, wh)
+    stored = spark.table(wh.table("bronze", QUARANTINE_TABLE))
+    assert first == second == stored.count()
+    assert multiset(stored.collect()) == multiset(extracts.reject_lines(lines).collect())
