@@ -30,3 +30,16 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 def test_lookup_filter_reaches_the_scan(spark, sf0001):
     plan = plan_text(profiling.customer_versions_lookup(spark, sf0001))
     assert "PushedFilters: [IsNotNull(cst_id), EqualTo(cst_id,11002)]" in plan
+
+
+def test_single_partition_exchanges_only_merge_partial_aggregates(spark, sf0001):
+    from tests.test_oracle import CASES
+    writers = {"load_bronze", "load_silver", "publish_gold", "refresh_warehouse", "full_refresh_table", "csv_rejects"}
+    for name, (job, _) in sorted(CASES.items()):
+        if name in writers:
+            continue
+        plan = plan_text(job(spark, sf0001))
+        assert "PythonUDF" not in plan and "EvalPython" not in plan, name
+        if "SinglePartition" in plan:
+            # a global aggregate: each task sends one partial row, merged in one small task
+            assert "HashAggregate" in plan, name
