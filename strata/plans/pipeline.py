@@ -137,6 +137,7 @@ def load_bronze(
     max_errors: int = extracts.DEFAULT_MAX_ERRORS,
     on_error: str = "raise",
     create: bool = True,
+    quarantine: bool = False,
 ) -> Audit:
     """Refresh the six bronze tables from their delivered files, in load order.
 
@@ -144,12 +145,16 @@ def load_bronze(
     ``max_errors`` rejected lines. With ``on_error="raise"`` a failure raises ``LoadFailed``
     (carrying the audit); with ``"report"`` the audit is returned. ``lines_for`` gives the
     delivered lines of each table (``lines_from_folder``, ``lines_from_table``, ``staged_lines``);
-    a string is taken as the base path of a landing folder.
+    a string is taken as the base path of a landing folder. With ``quarantine`` each table's
+    rejected lines are also written to the bronze quarantine table, which the run first empties.
     """
     if isinstance(lines_for, str):
         lines_for = lines_from_folder(spark, lines_for)
     if create:
         ensure_layer(spark, wh, "bronze", BRONZE)
+    if quarantine:
+        quarantine_table = tables.create_quarantine_table(spark, wh)
+        tables.truncate(spark, quarantine_table)
 
     def step(name: str, run: TableRun) -> int:
         lines = lines_for(name)
@@ -159,6 +164,8 @@ def load_bronze(
         if not files:
             raise extracts.ExtractLoadError(f"{name}: no delivered file")
         run.rows_rejected = int(total or 0)
+        if quarantine and run.rows_rejected:
+            extracts.reject_lines(lines, {name: SOURCE_FILES[name]}).write.insertInto(quarantine_table)
         if (worst or 0) > max_errors:
             raise extracts.ExtractLoadError(f"{name}: a file has {worst} rejected lines")
         return tables.full_refresh(extracts.accepted_rows(lines, name), wh.table("bronze", name))

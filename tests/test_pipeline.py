@@ -106,3 +106,14 @@ def test_quarantine_table_holds_rejects_and_reruns_replace(spark, sf0001):
     stored = spark.table(wh.table("bronze", QUARANTINE_TABLE))
     assert first == second == stored.count()
     assert multiset(stored.collect()) == multiset(extracts.reject_lines(lines).collect())
+
+
+def test_bronze_load_can_quarantine_its_rejects(spark, sf0001):
+    from strata.schemas import QUARANTINE_TABLE
+    lines = bronze_jobs.source_lines(spark, sf0001)
+    wh = fresh_warehouse(spark)
+    for _ in range(2):  # a rerun replaces the quarantined lines
+        audit = pipeline.load_bronze(spark, pipeline.lines_from_table(lines), wh, quarantine=True)
+    stored = spark.table(wh.table("bronze", QUARANTINE_TABLE))
+    assert stored.count() == sum(r.rows_rejected for r in audit.runs)
+    assert multiset(stored.collect()) == multiset(extracts.reject_lines(lines).collect())
