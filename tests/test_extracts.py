@@ -111,3 +111,16 @@ def test_load_csv_reads_delivered_files(spark, tmp_path):
     (path / "PX_CAT_G1V2.csv").write_text("ID,CAT,SUBCAT,MAINTENANCE\nAC_BA, Accessories ,Bags,No\nCO_XX,,,\n")
     rows = extracts.load_csv(spark, str(path / "PX_CAT_G1V2.csv"), "erp_px_cat_g1v2").collect()
     assert sorted(tuple(r) for r in rows) == [("AC_BA", " Accessories ", "Bags", "No"), ("CO_XX", None, None, None)]
+
+
+def test_crlf_files_without_final_newline(spark, tmp_path):
+    # A made-up extract exported with Windows line endings and no newline after the last line.
+    path = tmp_path / "d000" / "source_erp"
+    path.mkdir(parents=True)
+    (path / "LOC_A101.csv").write_bytes(b"CID,CNTRY\r\nAW-1,DE\r\nAW-2, us \r\nAW-3,")
+    rows = extracts.load_csv(spark, str(path / "LOC_A101.csv"), "erp_loc_a101").collect()
+    assert sorted(tuple(r) for r in rows) == [("AW-1", "DE"), ("AW-2", " us "), ("AW-3", None)]
+    lines = extracts.read_extract_files(spark, str(path / "LOC_A101.csv")).collect()
+    assert sorted((r.line_no, r.line) for r in lines) == [
+        (1, "CID,CNTRY"), (2, "AW-1,DE"), (3, "AW-2, us "), (4, "AW-3,")
+    ]
