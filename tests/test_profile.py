@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import math
+import os
+
+import pytest
 
 from strata.jobs import profiling
 from tests.helpers import duck
 
 
-def test_profile_counts_and_distinct_estimates(spark, sf001):
-    rows = profiling.approx_column_profile(spark, sf001).collect()
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_profile_counts_and_distinct_estimates(spark, data_root, folder):
+    tables_dir = os.path.join(data_root, folder)
+    if not os.path.isdir(tables_dir):
+        pytest.skip(f"no {folder} tables")
+    rows = profiling.approx_column_profile(spark, tables_dir).collect()
     assert len(rows) == 32
-    con = duck(sf001)
+    con = duck(tables_dir)
     for r in rows:
         exact = con.sql(
             f"SELECT count(*), count(*) - count({r.column_name}), count(DISTINCT {r.column_name}) "
