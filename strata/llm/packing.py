@@ -27,7 +27,7 @@ from strata.llm.shared import table
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 1
-DOCUMENTS_PER_GROUP = 20_000
+DOCUMENTS_PER_GROUP = 4_000
 
 # The vocabulary's splitting pattern. Its look-ahead only matters where white space repeats; without
 # it the pattern runs twice as fast.
