@@ -162,12 +162,16 @@ def repeated_spans(docs: DataFrame, length: int, batches: int) -> DataFrame:
     texts = written(docs.join(runs, "id").select("id", "text", "ranges"), "texts-with-matches")
 
     blocks = written(_arrow(texts, _blocks(length), "core long, whole long, base long, low long, high long"), "match-blocks")
-    whole = blocks.where("whole <> 0").groupBy("whole").agg(F.count("*").alias("n")).where("n > 1").select("whole", F.lit(True).alias("same"))
-    blocks = blocks.join(whole, "whole", "left").withColumn("same", F.coalesce("same", F.lit(False)))
-    blocks = written(blocks.drop("whole"), "match-blocks")
-    # Where all blocks with a common core repeat as a whole, their single windows need no look.
+    place = F.struct("id", "base")
+    whole = blocks.where("whole <> 0").groupBy("whole").agg(F.count("*").alias("n"), F.min(place).alias("witness"))
+    blocks = blocks.join(whole.where("n > 1").select("whole", "witness"), "whole", "left")
+    blocks = blocks.withColumns({"same": F.col("witness").isNotNull(), "speaks": F.coalesce(F.col("witness") == place, F.lit(True))})
+    blocks = written(blocks.drop("whole", "witness"), "match-blocks")
+    # Blocks that repeat as a whole are settled. Of each kind of them one is still looked at window by
+    # window, for those that share only some of its windows.
     open_ = blocks.groupBy("core").agg(F.count("*").alias("n"), F.min("same").alias("done")).where("n > 1 and not done")
-    open_ = blocks.join(open_.select("core"), "core", "left_semi").groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+    open_ = blocks.where("speaks").join(open_.select("core"), "core", "left_semi")
+    open_ = open_.groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
     windows = written(_arrow(texts.select("id", "text").join(open_, "id"), _windows(length), "print long, start long"), "match-windows")
     twice = windows.groupBy("print").agg(F.count("*").alias("n")).where("n > 1").select("print")
     spans = windows.join(twice, "print", "left_semi").select("id", "start", (F.col("start") + length).alias("end"))
