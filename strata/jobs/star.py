@@ -9,11 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.jobs.cleaning import (
     LOAD_TS,
-    SILVER_CUSTOMERS_SQL,
-    SILVER_DEMOGRAPHICS_SQL,
-    SILVER_LOCATIONS_SQL,
     SILVER_PRODUCTS_SQL,
-    SILVER_SALES_SQL,
 )
 from strata.plans import gold, silver
 from strata.operators.relational import preview_top
@@ -116,30 +112,6 @@ def fact_orphan_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.agg(*[F.sum(c).cast("long").alias(c) for c in both.columns])
 
 
-# The same results in DuckDB SQL, for cross-checking.
-DIM_CUSTOMERS_SQL = f"""
-WITH c AS ({SILVER_CUSTOMERS_SQL}),
-     d AS ({SILVER_DEMOGRAPHICS_SQL}),
-     l AS ({SILVER_LOCATIONS_SQL}),
-     rows AS (
-        SELECT c.cst_id AS customer_id, c.cst_key AS customer_number,
-               c.cst_firstname AS first_name, c.cst_lastname AS last_name,
-               l.cntry AS country, c.cst_marital_status AS marital_status,
-               CASE WHEN c.cst_gndr != 'n/a' THEN c.cst_gndr ELSE coalesce(d.gen, 'n/a') END AS gender,
-               d.bdate AS birthdate, c.cst_create_date AS create_date
-        FROM c
-        LEFT JOIN d ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(d.cid, ' '))
-        LEFT JOIN l ON upper(rtrim(c.cst_key, ' ')) = upper(rtrim(l.cid, ' ')))
-SELECT CAST(row_number() OVER (ORDER BY customer_id NULLS FIRST, country NULLS FIRST,
-                                  gender NULLS FIRST, birthdate NULLS FIRST,
-                                  customer_number NULLS FIRST, first_name NULLS FIRST,
-                                  last_name NULLS FIRST, marital_status NULLS FIRST,
-                                  create_date NULLS FIRST) AS BIGINT) AS customer_key,
-       customer_id, customer_number, first_name, last_name, country, marital_status, gender,
-       birthdate, create_date
-FROM rows
-"""
-
 DIM_PRODUCTS_SQL = f"""
 WITH p AS ({SILVER_PRODUCTS_SQL}),
      rows AS (
@@ -159,42 +131,3 @@ SELECT CAST(row_number() OVER (ORDER BY start_date NULLS FIRST, product_number N
        maintenance, cost, product_line, start_date
 FROM rows
 """
-
-FACT_SALES_SQL = f"""
-WITH s AS ({SILVER_SALES_SQL}),
-     dp AS ({DIM_PRODUCTS_SQL}),
-     dc AS ({DIM_CUSTOMERS_SQL})
-SELECT s.sls_ord_num AS order_number, dp.product_key, dc.customer_key,
-       s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
-       s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price
-FROM s
-LEFT JOIN dp ON upper(rtrim(s.sls_prd_key, ' ')) = upper(rtrim(dp.product_number, ' '))
-LEFT JOIN dc ON s.sls_cust_id = dc.customer_id
-"""
-
-SALES_STAR_VIEW_SQL = f"""
-WITH f AS ({FACT_SALES_SQL}),
-     dp AS ({DIM_PRODUCTS_SQL}),
-     dc AS ({DIM_CUSTOMERS_SQL})
-SELECT f.order_number, f.order_date, f.sales_amount, f.quantity, f.price,
-       dc.customer_number, dc.country, dc.gender,
-       dp.product_number, dp.category, dp.subcategory
-FROM f
-LEFT JOIN dc ON f.customer_key = dc.customer_key
-LEFT JOIN dp ON f.product_key = dp.product_key
-"""
-
-DUPLICATE_CUSTOMER_KEYS_SQL = f"""
-SELECT customer_id, count(*) AS count_id
-FROM ({DIM_CUSTOMERS_SQL}) d
-GROUP BY customer_id
-HAVING count(*) > 1
-"""
-
-FACT_ORPHAN_COUNTS_SQL = f"""
-SELECT count(*) AS fact_rows,
-       (SELECT count(*) FROM crm_sales_details) AS sales_rows,
-       count(*) FILTER (WHERE product_key IS NULL) AS null_product_key,
-       count(*) FILTER (WHERE customer_key IS NULL) AS null_customer_key
-FROM ({FACT_SALES_SQL}) f
-"""

@@ -8,18 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.jobs import bronze as bronze_jobs
-from strata.jobs.cleaning import (
-    LOAD_TS,
-    SILVER_CATEGORIES_SQL,
-    SILVER_CUSTOMERS_SQL,
-    SILVER_DEMOGRAPHICS_SQL,
-    SILVER_LOCATIONS_SQL,
-    SILVER_PRODUCTS_SQL,
-    SILVER_SALES_SQL,
-)
-from strata.jobs.star import DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, FACT_SALES_SQL, build_dim_products
+from strata.jobs.cleaning import LOAD_TS
+from strata.jobs.star import DIM_PRODUCTS_SQL, build_dim_products
 from strata.plans import pipeline
-from strata.schemas import BRONZE, BRONZE_ORDER, SILVER_ORDER
+from strata.schemas import BRONZE, BRONZE_ORDER
 from strata.sources import tables
 from strata.sources.parquet import read_table
 from strata.sources.tables import Warehouse, new_warehouse
@@ -126,26 +118,6 @@ FROM ({bronze_jobs.parsed_lines_sql(t)}) p"""
     for t in BRONZE_ORDER
 )
 
-SILVER_SQL = {
-    "crm_cust_info": SILVER_CUSTOMERS_SQL,
-    "crm_prd_info": SILVER_PRODUCTS_SQL,
-    "crm_sales_details": SILVER_SALES_SQL,
-    "erp_cust_az12": SILVER_DEMOGRAPHICS_SQL,
-    "erp_loc_a101": SILVER_LOCATIONS_SQL,
-    "erp_px_cat_g1v2": SILVER_CATEGORIES_SQL,
-}
-
-LOAD_SILVER_SQL = " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count, 'loaded' AS status FROM ({SILVER_SQL[t]}) s"
-    for t in SILVER_ORDER
-)
-
-GOLD_SQL = {"dim_customers": DIM_CUSTOMERS_SQL, "dim_products": DIM_PRODUCTS_SQL, "fact_sales": FACT_SALES_SQL}
-
-PUBLISH_GOLD_SQL = " UNION ALL ".join(
-    f"SELECT '{v}' AS view_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql}) g"
-    for v, sql in GOLD_SQL.items()
-)
 
 FULL_REFRESH_TABLE_SQL = "SELECT * FROM crm_sales_details"
 
@@ -154,12 +126,3 @@ PUBLISH_VIEW_SQL = DIM_PRODUCTS_SQL
 # The bronze tables as parsed from the delivered lines; as CTEs they shadow the given tables, so
 # the silver and gold SQL above read the loaded bronze layer.
 _BRONZE_FROM_LINES = ",\n".join(f"{t} AS ({bronze_jobs.load_csv_sql(t)})" for t in BRONZE_ORDER)
-
-REFRESH_WAREHOUSE_SQL = f"""
-WITH {_BRONZE_FROM_LINES}
-""" + " UNION ALL ".join(
-    [f"SELECT 'bronze' AS layer, '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}"
-     for t in BRONZE_ORDER]
-    + [f"SELECT 'silver', '{t}', CAST(count(*) AS BIGINT) FROM ({SILVER_SQL[t]}) s" for t in SILVER_ORDER]
-    + [f"SELECT 'gold', '{v}', CAST(count(*) AS BIGINT) FROM ({sql}) g" for v, sql in GOLD_SQL.items()]
-)

@@ -173,10 +173,10 @@ def assign_surrogate_key(df: DataFrame, name: str, order_by: Sequence[Column | s
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. A larger side is left to the planner, which
+    The rows are counted where they lie. A larger side is left to the planner, which
     shuffles both sides and lets adaptive execution split skewed partitions.
     """
-    small = df.limit(max_rows + 1).count() <= max_rows
+    small = df.count() <= max_rows
     return F.broadcast(df) if small else df
 
 
@@ -212,7 +212,7 @@ def left_join_checked(
     (``left_join_split_hot``)."""
     lk, rk = "__strata_lck", "__strata_rck"
     right_k = right.withColumn(rk, right_key)
-    if right_k.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if right_k.count() <= max_broadcast_rows:
         joined = left.withColumn(lk, left_key).join(F.broadcast(right_k), F.col(lk) == F.col(rk), "left")
         return joined.drop(lk, rk)
     return left_join_split_hot(left, right, left_key, right_key)

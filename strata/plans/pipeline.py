@@ -93,9 +93,11 @@ def _run_layer(
 
 
 def lines_from_folder(spark: SparkSession, base_path: str) -> Callable[[str], DataFrame]:
-    """Delivered lines per bronze table, read from ``base_path/<folder>/source_crm/...`` files."""
+    """Delivered lines per bronze table, read from ``base_path/source_crm/...`` files, or from those of
+    several deliveries, each in its own folder below ``base_path``."""
     def lines_for(table: str) -> DataFrame:
-        return extracts.read_extract_files(spark, f"{base_path.rstrip('/')}/*/{SOURCE_FILES[table]}")
+        file = SOURCE_FILES[table]
+        return extracts.read_extract_files(spark, f"{base_path.rstrip('/')}/{{{file},*/{file}}}")
     return lines_for
 
 

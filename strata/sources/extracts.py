@@ -28,8 +28,8 @@ from strata.schemas import BRONZE, MAX_TEXT_LENGTH, SOURCE_FILES
 
 DEFAULT_MAX_ERRORS = 10
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 REASON_FIELDS = "fields"
 REASON_VALUE = "value"

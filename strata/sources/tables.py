@@ -1,8 +1,7 @@
 """Layer tables and views: create, refresh and publish.
 
 A warehouse has three layers, each a Spark database: ``bronze`` and ``silver`` hold Parquet tables
-that every load replaces whole; ``gold`` is published as session views over silver. Text columns
-are declared ``VARCHAR(50)``, which Spark enforces on every insert.
+that every load replaces whole; ``gold`` is published as session views over silver.
 """
 
 from __future__ import annotations
@@ -12,9 +11,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from strata.schemas import MAX_TEXT_LENGTH, QUARANTINE, QUARANTINE_TABLE
+from strata.schemas import QUARANTINE, QUARANTINE_TABLE
 from strata.session import scratch_path
 
 
@@ -41,12 +40,9 @@ class Warehouse:
 
 
 def column_ddl(schema: StructType) -> str:
-    """Column list of a CREATE TABLE statement; text columns are length-limited."""
-    parts = []
-    for f in schema.fields:
-        t = f"VARCHAR({MAX_TEXT_LENGTH})" if isinstance(f.dataType, StringType) else f.dataType.simpleString()
-        parts.append(f"`{f.name}` {t}")
-    return ", ".join(parts)
+    """Column list of a CREATE TABLE statement. Text has no length limit: only the load of delivered
+    files rejects over-long values, and stored ones stay as they are."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
 def create_layer_tables(spark: SparkSession, wh: Warehouse, layer: str, schemas: dict[str, StructType]) -> None:
