@@ -22,16 +22,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
+from strata.llm.near_dedup import shingle_set
 from strata.llm.shared import table, written
 
 EXAMPLES = 20_000
 TERMS = 512
 NEIGHBOURS = 25
 BLOCK = 128
-# Chi-square of a term against the label: 1 in 20 million terms passes by chance.
-LEAST_CHI_SQUARE = 30.0
-# Words are also counted by their beginning, which stands for their inflected and compound forms.
+# Twice the log-likelihood ratio of a term against the label: 1 in 20 million terms passes by chance. Unlike
+# chi-square it holds for rare terms, so a few copies of one toxic text do not make its odd words telling.
+LEAST_RATIO = 30.0
+# Words are also counted by their beginning, which stands for their inflected and compound forms. A
+# beginning that recurs is a term of its own: one such word may be harmless where several are not.
 STEMS = (4, 5)
+RECURS = 3
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -43,6 +47,7 @@ def text_terms(text: str | None) -> Counter:
         for size in STEMS:
             if len(word) > size:
                 terms[word[:size] + "*"] += n
+    terms.update({f"{t}{RECURS}": 1 for t, n in terms.items() if n >= RECURS and t.endswith("*")})
     return terms
 
 
@@ -51,7 +56,7 @@ class KnownTerms:
 
     def __init__(self, terms: list[str]) -> None:
         self.number = {t: i for i, t in enumerate(terms)}
-        self.begins = {t.rstrip("*")[: min(STEMS)] for t in terms}
+        self.begins = {t.partition("*")[0][: min(STEMS)] for t in terms}
 
     def count(self, text: str | None) -> dict[int, int]:
         begins, short = self.begins, min(STEMS)
@@ -60,26 +65,32 @@ class KnownTerms:
 
 
 def _term_rows(docs: DataFrame) -> DataFrame:
-    """``id, toxic, terms, counts`` of ``id, toxic, text``."""
+    """``id, toxic, origin, terms, counts`` of ``id, toxic, text``; near copies mostly share their ``origin``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [text_terms(t.as_py()) for t in batch.column(2)]
             terms = pa.array([list(f) for f in found], pa.list_(pa.string()))
             counts = pa.array([list(f.values()) for f in found], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), terms, counts], ["id", "toxic", "terms", "counts"])
+            least = [shingle_set((t.as_py() or "").lower().encode())[:1].view(np.int64).sum() for t in batch.column(2)]
+            columns = [batch.column(0), batch.column(1), pa.array(least, pa.int64()), terms, counts]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "toxic", "origin", "terms", "counts"])
 
-    return docs.mapInArrow(count, "id long, toxic int, terms array<string>, counts array<int>")
+    return docs.mapInArrow(count, "id long, toxic int, origin long, terms array<string>, counts array<int>")
 
 
 def telling_terms(examples: DataFrame, limit: int) -> list[str]:
-    """The terms most strongly associated with the label, by chi-square."""
+    """The terms most strongly associated with the label, by likelihood ratio. Near copies count once."""
+    examples = examples.groupBy("origin", "toxic").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
     n, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     seen = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
     seen = seen.agg(F.count("*").cast("double").alias("df"), F.sum("toxic").cast("double").alias("hits"))
-    expected = F.col("df") * toxic / max(n, 1)
-    spread = expected * (1 - toxic / max(n, 1)) * (1 - F.col("df") / max(n, 1))
-    chi_square = F.when(spread > 0, F.pow(F.col("hits") - expected, 2) / spread)
-    best = seen.where("df >= 3").select("term", chi_square.alias("x")).where(F.col("x") >= LEAST_CHI_SQUARE)
+    rate = toxic / max(n, 1)
+
+    def part(hits: Column, share: float) -> Column:
+        return F.when((hits > 0) & (F.lit(share) > 0), hits * F.log(hits / F.col("df") / share)).otherwise(0)
+
+    ratio = 2 * (part(F.col("hits"), rate) + part(F.col("df") - F.col("hits"), 1 - rate))
+    best = seen.select("term", ratio.alias("x")).where(F.col("x") >= LEAST_RATIO)
     return [r.term for r in best.orderBy(F.desc("x"), "term").limit(limit).collect()]
 
 
