@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.shared import pinned
+from strata.llm.shared import pinned, written
 
 MARK = r"^[ \t]*>[ \t]?"
 
@@ -40,19 +40,25 @@ def quoted_lines(text: Column) -> Column:
 def passage_hash(text: Column) -> Column:
     """Hash of a passage that ignores case, white space and line breaks; null if nothing is left."""
     plain = F.lower(F.regexp_replace(text, r"\s+", ""))
-    return F.when(plain != "", F.sha2(plain, 256))
+    return F.when(plain != "", F.unhex(F.sha2(plain, 256)))
 
 
-def reply_links(messages: DataFrame) -> DataFrame:
+def line_hashes(messages: DataFrame) -> DataFrame:
+    """``scope, at, own, quoted``: hashes of each message's own lines and of those it quotes at the first level."""
+    own = F.transform(F.split(unquoted(F.col("text")), "\n"), passage_hash)
+    quoted = F.filter(quoted_lines(F.col("text")), lambda q: q["level"] == 1)
+    quoted = F.transform(quoted, lambda q: passage_hash(q["line"]))
+    return messages.select("scope", "at", F.array_distinct(own).alias("own"), F.array_distinct(quoted).alias("quoted"))
+
+
+def reply_links(hashed: DataFrame) -> DataFrame:
     """``scope, at, parent``: the message that each message quotes at the first level.
 
     The original of a passage is the latest earlier message in the same scope with that line among
     its own; of several quoted originals the latest counts.
     """
-    own = messages.select("scope", "at", F.explode(F.split(unquoted(F.col("text")), "\n")).alias("line"))
-    own = own.select("scope", F.col("at").alias("parent"), passage_hash(F.col("line")).alias("hash")).where("hash is not null").distinct()
-    quoted = messages.select("scope", "at", F.explode(quoted_lines(F.col("text"))).alias("q")).where("q.level = 1")
-    quoted = quoted.select("scope", "at", passage_hash(F.col("q.line")).alias("hash")).where("hash is not null").distinct()
+    own = hashed.select("scope", F.col("at").alias("parent"), F.explode("own").alias("hash")).where("hash is not null").distinct()
+    quoted = hashed.select("scope", "at", F.explode("quoted").alias("hash")).where("hash is not null").distinct()
     met = quoted.join(own, ["scope", "hash"]).where("parent < at")
     return met.groupBy("scope", "at").agg(F.max("parent").alias("parent"))
 
@@ -69,7 +75,8 @@ def rebuild_conversations(messages: DataFrame, scope: Sequence[str], order_col:
     rows = messages.select(
         F.struct("*").alias("row"), F.struct(*scope).alias("scope"), F.col(order_col).alias("at"), F.coalesce(text_col, F.lit("")).alias("text")
     )
-    places = rows.select("scope", "at").where("at is not null").distinct().join(reply_links(rows), ["scope", "at"], "left")
+    hashed = written(line_hashes(rows.where("at is not null")), "line-hashes")
+    places = hashed.select("scope", "at").distinct().join(reply_links(hashed), ["scope", "at"], "left")
     # Each step doubles how far up a path reaches.
     paths = pinned(places.select("scope", "at", F.col("parent").alias("up"), F.array("at").alias("path")))
     while paths.where("up is not null").limit(1).count():
