@@ -174,6 +174,17 @@ def test_toxicity_learns_telling_words(spark):
     assert all(0 <= r.score < 0.5 for r in scored if r.doc_id >= 300)
 
 
+def test_copies_of_a_toxic_text_do_not_make_its_odd_words_telling(spark):
+    rng = random.Random(8)
+    copied = prose(rng, 40) + " awfulword zitherlike"
+    texts = [prose(rng, 40) + (" awfulword" if i % 4 == 0 else "") for i in range(200)] + [copied] * 20 + [prose(rng, 40) + " zitherlike"]
+    docs = documents(spark, texts)
+    toxic = F.when(F.col("doc_id") < 200, (F.col("doc_id") % 4 == 0).cast("int")).when(F.col("doc_id") < 220, 1)
+    known, index = fit_examples(docs, docs.select("doc_id", toxic.alias("toxic")))
+    assert "awfulword" in known.number and "zitherlike" not in known.number
+    assert score_documents(docs.where("doc_id = 220"), known, index).first().score < 0.5
+
+
 def test_languages(spark):
     rng = random.Random(7)
     words = {"aa": ["kolo", "kira", "koma", "kuri"], "bb": ["these", "thing", "think", "other"]}
