@@ -7,8 +7,9 @@ table key are candidates, and links are confirmed on the full sets.
 
 Equal sets are joined first and go on as one document. In each table every document is paired with the
 least id and a few drawn leaders of its key, not with all others; leaders are drawn anew in each
-table, so similar documents meet in some table or are linked through others. No group of pairs or rows is ever
-gathered in one task.
+table, so most similar documents meet in some table or are linked through others. Where documents that
+are candidates of each other, directly or through others, are still apart after that, every such pair is compared
+by an exact join on shingles. No group of pairs or rows is ever gathered in one task.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from strata.llm.components import connected_components
@@ -35,6 +37,8 @@ SIMILARITY_PERCENT = 75
 COLLECTIONS = 16
 HASHES_EACH = 2
 DRAWN_LEADERS = 4
+# Documents on each side of one task of the exact join.
+BLOCK = 128
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -144,6 +148,63 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return joined.mapInArrow(compare, pairs.select("a", "b").schema)
 
 
+def similar_sets(sets: list[np.ndarray], others: list[np.ndarray], percent: int) -> Iterator[np.ndarray]:
+    """For each of ``sets``, the places of all ``others`` similar enough, by an inverted index of their shingles."""
+    sizes = np.array([len(o) for o in others])
+    shingles, owner = np.concatenate(others), np.repeat(np.arange(len(others)), sizes)
+    order = np.argsort(shingles)
+    shingles, owner = shingles[order], owner[order]
+    for known in sets:
+        start = np.searchsorted(shingles, known)
+        count = np.searchsorted(shingles, known, "right") - start
+        hits = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+        both = np.bincount(owner[hits], minlength=len(others))
+        yield np.flatnonzero(100 * both >= percent * (len(known) + sizes - both))
+
+
+def links_between(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """All links ``a, b`` between different components of a cluster; ``members`` holds ``id, cluster, component``.
+
+    Every pair of components has one that is not the cluster's largest, so only documents outside the
+    largest are compared with all others. Both sides are divided into blocks, and each two blocks
+    meet in a group of their own.
+    """
+    parts = members.groupBy("cluster", "component").agg(F.count("*").alias("n")).groupBy("cluster")
+    parts = parts.agg(F.sum("n").alias("all_"), F.max(F.struct("n", "component")).alias("largest"))
+    # Two documents in a cluster have met already.
+    parts = parts.where("all_ > 2 and largest.n < all_").select(
+        "cluster",
+        F.col("largest.component").alias("largest"),
+        F.ceil(F.col("all_") / BLOCK).alias("blocks"),
+        F.ceil((F.col("all_") - F.col("largest.n")) / BLOCK).alias("outer_blocks"),
+    )
+    placed = members.join(parts, "cluster").join(texts, "id")
+
+    def side(rows: DataFrame, own: str, other: str, names: list[str]) -> DataFrame:
+        block = F.pmod(F.xxhash64("id"), own)
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+        return rows.select("cluster", "component", "text", block, every).toDF("cluster", "component", "text", *names).groupBy("cluster", "i", "j")
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        if not left.num_rows or not right.num_rows:
+            return schema.empty_table()
+        sets, others = ([shingle_set(t.as_buffer()) for t in normalised(x["text"].combine_chunks()).cast(pa.binary())] for x in (left, right))
+        of_set, of_other = left["component"].to_pylist(), right["component"].to_pylist()
+        found = {(a, of_other[i]) for a, places in zip(of_set, similar_sets(sets, others, percent)) for i in places if a != of_other[i]}
+        return pa.Table.from_arrays([pa.array([f[i] for f in found], schema.types[i]) for i in (0, 1)], schema=schema)
+
+    outer = side(placed.where("component <> largest"), "outer_blocks", "blocks", ["i", "j"])
+    result = members.select(F.col("component").alias("a"), F.col("component").alias("b")).schema
+    schema = to_arrow_schema(result)
+    return outer.cogroup(side(placed, "blocks", "outer_blocks", ["j", "i"])).applyInArrow(compare, result)
+
+
+def _followed(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes`` (``id, component``) after joining the components that ``links`` connect."""
+    joined = nodes.join(connected_components(links).toDF("component", "whole"), "component", "left")
+    return written(joined.select("id", F.coalesce("whole", "component").alias("component")), "components")
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -169,20 +230,23 @@ def near_duplicates(
 
     # Each document's closest pair first; then only pairs that would join different components.
     closest = pairs.groupBy("b").agg(F.max(F.struct("shared", -F.col("a"), "a"))["a"].alias("a"))
-    first = written(connected_components(confirmed(closest.select("a", "b"), texts, percent)), "components")
+    nodes = texts.select("id", F.col("id").alias("component"))
+    first = _followed(nodes, confirmed(closest.select("a", "b"), texts, percent))
 
     def component(side: str) -> DataFrame:
-        return first.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
+        return first.select(F.col("id").alias(side), F.col("component").alias(f"of_{side}"))
+
+    apart = written(pairs.join(component("a"), "a").join(component("b"), "b").where("of_a <> of_b"), "open-pairs")
+    rest = apart.join(closest, ["a", "b"], "left_anti")
+    more = apart.join(confirmed(rest, texts, percent), ["a", "b"], "left_semi")
+    second = _followed(first, more.select("of_a", "of_b").toDF("a", "b"))
 
-    of_a, of_b = F.coalesce("of_a", "a"), F.coalesce("of_b", "b")
-    rest = pairs.join(component("a"), "a", "left").join(component("b"), "b", "left").where(of_a != of_b)
-    rest = written(rest.join(closest, ["a", "b"], "left_anti").select("a", "b", of_a.alias("of_a"), of_b.alias("of_b")), "open-pairs")
-    more = rest.join(confirmed(rest, texts, percent), ["a", "b"], "left_semi")
-    second = connected_components(more.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
+    # A document met only the leaders of its keys, so what is still apart is compared with all.
+    clusters = connected_components(apart.select("of_a", "of_b").toDF("a", "b")).toDF("component", "cluster")
+    members = first.join(clusters, "component").select("id", "cluster").join(second, "id")
+    third = _followed(second, links_between(written(members, "clusters"), texts, percent))
 
-    nodes = sets.select("set_digest", "id").join(first.withColumnRenamed("node", "id"), "id", "left")
-    nodes = nodes.select("set_digest", F.coalesce("component", "id").alias("node"))
-    found = nodes.join(second, "node", "left").select("set_digest", F.coalesce("component", "node").alias("found_"))
+    found = sets.select("set_digest", "id").join(third, "id", "left").select("set_digest", F.coalesce("component", "id").alias("found_"))
     whole = signed.select("id", "n_shingles", "set_digest").join(found, "set_digest", "left")
     component_id: Column = F.coalesce("found_", "id")
     return whole.select(

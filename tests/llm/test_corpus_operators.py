@@ -76,6 +76,19 @@ def test_near_duplicates(spark, texts):
     assert [tuple(r) for r in found] == [(i, len(s), c, c == i) for i, (s, c) in enumerate(zip(sets, component))]
 
 
+def test_near_duplicates_of_an_original_that_leads_no_key(spark):
+    rng = random.Random(3)
+    original = [f"w{i}" for i in range(400)]
+    texts = []
+    for i in range(600):
+        copy = list(original)
+        for at in rng.sample(range(0, 400, 5), 11):
+            copy[at] = f"edit{i}x{at}"
+        texts.append(" ".join(copy))
+    found = near_duplicates(documents(spark, [*texts, " ".join(original)])).collect()
+    assert {r.component_id for r in found} == {0}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 51)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
