@@ -1,8 +1,8 @@
 """Rebuilding conversations from messages that quote each other, as e-mail replies do.
 
 Lines that begin with ``>`` are quoted, one level per mark. Each quoted passage is normalised and hashed,
-and the hashes are joined to those of the messages' own paragraphs, which tells what a message
-replies to. Following these links gives every message its place in the conversation; the quotes
+as a whole and in parts, and the hashes are joined to those of the messages' own paragraphs, which tells
+what a message replies to. Following these links gives every message its place in the conversation; the quotes
 themselves go. Only hashes and places are joined until the last step.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.shared import pinned, written
 
-MARK = r"^[ \t]*>[ \t]?"
+SENTENCE_END = r"(?<=[.!?])\s+|(?<=[。！？])"
 
 
 def unquoted(text: Column) -> Column:
@@ -24,17 +24,14 @@ def unquoted(text: Column) -> Column:
     return F.regexp_replace(own, r"^\s+|\s+$", "")
 
 
-def quoted_lines(text: Column) -> Column:
-    """The quoted lines of a message as ``level, line``, in order; blank quoted lines part passages."""
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(MARK))
-    marks = r"^(?:[ \t]*>)+"
-    return F.transform(
-        lines,
-        lambda line: F.struct(
-            F.length(F.regexp_replace(F.regexp_extract(line, marks, 0), r"[^>]", "")).alias("level"),
-            F.regexp_replace(line, marks, "").alias("line"),
-        ),
-    )
+def passages(text: Column) -> Column:
+    """Runs of lines of one quote level, each as its marks, ``\\1`` and its lines parted by ``\\2``; blank lines part runs."""
+    text = F.translate(text, "\1\2", "  ")
+    text = F.regexp_replace(text, r"(?md)(?:^|\G)[ \t]*>", ">")
+    text = F.regexp_replace(text, r"(?md)^(>*+)", "$1\1")
+    text = F.regexp_replace(text, r"(?md)^>*+\x01[ \t\r]*+$", "")
+    text = F.regexp_replace(text, r"(?md)^(>*+)\x01([^\n]*+)\n(?=\1\x01)", "$1\1$2\2")
+    return F.split(F.regexp_replace(text, r"\x02>*+\x01", "\2"), "\n")
 
 
 def passage_hash(text: Column) -> Column:
@@ -43,24 +40,36 @@ def passage_hash(text: Column) -> Column:
     return F.when(plain != "", F.unhex(F.sha2(plain, 256)))
 
 
-def line_hashes(messages: DataFrame) -> DataFrame:
-    """``scope, at, own, quoted``: hashes of each message's own lines and of those it quotes at the first level."""
-    own = F.transform(F.split(unquoted(F.col("text")), "\n"), passage_hash)
-    quoted = F.filter(quoted_lines(F.col("text")), lambda q: q["level"] == 1)
-    quoted = F.transform(quoted, lambda q: passage_hash(q["line"]))
-    return messages.select("scope", "at", F.array_distinct(own).alias("own"), F.array_distinct(quoted).alias("quoted"))
+def passage_hashes(messages: DataFrame) -> DataFrame:
+    """``scope, at, level, way, length, hash`` of every passage as a whole (way 0), by lines (1) and by sentences (2).
+
+    Level 0 is the message's own text. A passage wrapped anew is still known as a whole and by its
+    sentences, one quoted in part by its lines or sentences.
+    """
+    rows = messages.select("scope", "at", F.explode(passages(F.col("text"))).alias("passage"))
+    body = F.substring_index("passage", "\1", -1)
+    level = F.when(F.col("passage").contains("\1"), F.length(F.substring_index("passage", "\1", 1))).otherwise(0)
+    whole = F.translate(body, "\2", " ")
+    ways = F.array(F.array(whole), F.split(body, "\2"), F.split(whole, SENTENCE_END))
+    rows = rows.select("scope", "at", level.alias("level"), F.posexplode(ways).alias("way", "parts"))
+    rows = rows.select("scope", "at", "level", "way", F.explode("parts").alias("part"))
+    length = F.length(F.regexp_replace("part", r"\s+", ""))
+    return rows.select("scope", "at", "level", "way", length.alias("length"), passage_hash(F.col("part")).alias("hash"))
 
 
 def reply_links(hashed: DataFrame) -> DataFrame:
-    """``scope, at, parent``: the message that each message quotes at the first level.
+    """``scope, at, parent``: the message that each message replies to.
 
-    The original of a passage is the latest earlier message in the same scope with that line among
-    its own; of several quoted originals the latest counts.
+    That is, of the earlier messages in the same scope with text quoted at the first level, the one that holds most of the quoted text, and of equal ones the latest.
     """
-    own = hashed.select("scope", F.col("at").alias("parent"), F.explode("own").alias("hash")).where("hash is not null").distinct()
-    quoted = hashed.select("scope", "at", F.explode("quoted").alias("hash")).where("hash is not null").distinct()
-    met = quoted.join(own, ["scope", "hash"]).where("parent < at")
-    return met.groupBy("scope", "at").agg(F.max("parent").alias("parent"))
+    known = hashed.where("hash is not null")
+    own = known.where("level = 0").select("scope", F.col("at").alias("parent"), "hash").distinct()
+    lengths = [F.max(F.when(F.col("way") == way, F.col("length"))).alias(f"way_{way}") for way in range(3)]
+    quoted = known.where("level = 1").groupBy("scope", "at", "level", "hash").agg(*lengths)
+    met = quoted.join(own, ["scope", "hash"]).where("parent < at").groupBy("scope", "at", "level", "parent")
+    matched = met.agg(F.greatest(*[F.coalesce(F.sum(f"way_{way}"), F.lit(0)) for way in range(3)]).alias("length"))
+    best = F.max(F.struct(-F.col("level"), "length", "parent"))["parent"]
+    return matched.groupBy("scope", "at").agg(best.alias("parent"))
 
 
 def rebuild_conversations(messages: DataFrame, scope: Sequence[str], order_col: str, text_col: str = "text") -> DataFrame:
@@ -75,7 +84,7 @@ def rebuild_conversations(messages: DataFrame, scope: Sequence[str], order_col:
     rows = messages.select(
         F.struct("*").alias("row"), F.struct(*scope).alias("scope"), F.col(order_col).alias("at"), F.coalesce(text_col, F.lit("")).alias("text")
     )
-    hashed = written(line_hashes(rows.where("at is not null")), "line-hashes")
+    hashed = written(passage_hashes(rows.where("at is not null")), "passage-hashes")
     places = hashed.select("scope", "at").distinct().join(reply_links(hashed), ["scope", "at"], "left")
     # Each step doubles how far up a path reaches.
     paths = pinned(places.select("scope", "at", F.col("parent").alias("up"), F.array("at").alias("path")))

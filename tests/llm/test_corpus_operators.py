@@ -226,6 +226,18 @@ def test_conversations(spark):
     ]
 
 
+def test_replies_hang_on_the_message_that_holds_most_of_the_quote(spark):
+    # Mails made up for the test.
+    rows = [
+        (1, 1, "Hi,\nthe boat leaves at nine and\nwill not wait. Bring a coat."), (1, 2, "Hi,\nnothing new."),
+        (1, 3, "> Hi,\n> the boat leaves at nine and\n> will not wait. Bring a coat.\nFine."),
+        (1, 4, "> Hi, the boat leaves\n> at nine and will not\n> wait. Bring a coat.\nWrapped anew."),
+        (1, 5, "> Bring a\n> coat.\nWhich one?"),
+    ]
+    found = rebuild_conversations(spark.createDataFrame(rows, "box int, at int, text string"), ["box"], "at")
+    assert [r.path for r in found.collect()] == [[1], [1, 3], [1, 4], [1, 5], [2]]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).where("false")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
