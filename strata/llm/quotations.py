@@ -2,7 +2,7 @@
 
 Lines that begin with ``>`` are quoted, one level per mark. Each quoted passage is normalised and hashed,
 as a whole and in parts, and the hashes are joined to those of the messages' own paragraphs, which tells
-what a message replies to. Following these links gives every message its place in the conversation; the quotes
+what a message replies to. If the message it answers is missing, deeper levels lead to an earlier one. Following these links gives every message its place in the conversation; the quotes
 themselves go. Only hashes and places are joined until the last step.
 """
 
@@ -60,12 +60,13 @@ def passage_hashes(messages: DataFrame) -> DataFrame:
 def reply_links(hashed: DataFrame) -> DataFrame:
     """``scope, at, parent``: the message that each message replies to.
 
-    That is, of the earlier messages in the same scope with text quoted at the first level, the one that holds most of the quoted text, and of equal ones the latest.
+    That is the original of the nearest quote level for which an earlier message in the same scope is
+    known: the one that holds most of the quoted text, and of equal ones the latest.
     """
     known = hashed.where("hash is not null")
     own = known.where("level = 0").select("scope", F.col("at").alias("parent"), "hash").distinct()
     lengths = [F.max(F.when(F.col("way") == way, F.col("length"))).alias(f"way_{way}") for way in range(3)]
-    quoted = known.where("level = 1").groupBy("scope", "at", "level", "hash").agg(*lengths)
+    quoted = known.where("level > 0").groupBy("scope", "at", "level", "hash").agg(*lengths)
     met = quoted.join(own, ["scope", "hash"]).where("parent < at").groupBy("scope", "at", "level", "parent")
     matched = met.agg(F.greatest(*[F.coalesce(F.sum(f"way_{way}"), F.lit(0)) for way in range(3)]).alias("length"))
     best = F.max(F.struct(-F.col("level"), "length", "parent"))["parent"]

@@ -226,6 +226,13 @@ def test_conversations(spark):
     ]
 
 
+def test_replies_to_missing_messages_hang_on_the_nearest_known_quote(spark):
+    # Mails made up for the test; the one that says "Yes." is missing.
+    rows = [(1, 1, "Shall we meet?"), (1, 2, "Other things."), (1, 3, "> > Shall we meet?\n> Yes.\nGood.")]
+    found = rebuild_conversations(spark.createDataFrame(rows, "box int, at int, text string"), ["box"], "at")
+    assert [r.path for r in found.collect()] == [[1], [1, 3], [2]]
+
+
 def test_replies_hang_on_the_message_that_holds_most_of_the_quote(spark):
     # Mails made up for the test.
     rows = [
