@@ -71,14 +71,17 @@ def nearest_vectors(
 ) -> DataFrame:
     """The ``k`` highest inner products of each query: ``query_id, rank, <id_col>, score``.
 
-    Components become ``floor(scale * x)``, limited to +-2**27. Candidates are all rows but those
+    Components become ``floor(scale * x)``; one beyond +-2**27 is an error, as scores could overflow. Candidates are all rows but those
     with the query's own id; ties go to the smaller id. Vectors that are null, or hold null or
     non-finite components, and rows without an id take no part; shorter vectors count as padded
     with zeros. An empty table, or one without queries, gives an empty result.
     """
-    whole = F.transform(
-        vector_col, lambda x: F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), F.floor(x.cast("double") * scale))).cast("int")
-    )
+    def scaled(x: Column) -> Column:
+        value = x.cast("double") * scale
+        refused = F.raise_error(F.concat(F.lit("Vector component too large to score exactly: "), x.cast("string")))
+        return F.when((value >= -LARGEST) & (value < LARGEST + 1), F.floor(value).cast("int")).otherwise(refused.cast("int"))
+
+    whole = F.transform(vector_col, scaled)
     sound = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     kept = vectors.where(sound & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), whole.alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks")

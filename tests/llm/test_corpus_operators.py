@@ -147,6 +147,12 @@ def test_nearest_vectors(spark):
     assert sorted(tuple(r) for r in nearest_vectors(df, F.col("vec_id") % 20 == 0, k=7).collect()) == expected
 
 
+def test_vectors_too_large_to_score_exactly_are_refused(spark):
+    df = spark.createDataFrame([(0, [1.0]), (1, [3e6])], "vec_id long, embedding array<double>")
+    with pytest.raises(Exception, match="too large to score exactly"):
+        nearest_vectors(df, F.col("vec_id") == 0).collect()
+
+
 def test_repeated_text(spark):
     rng = random.Random(4)
     passages = ["".join(rng.choice("abcdef ") for _ in range(rng.randrange(20, 300))) for _ in range(25)]
