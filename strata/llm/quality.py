@@ -104,9 +104,10 @@ def fit_quality(
     def statistics(texts: pd.Series) -> pd.Series:
         return texts.map(text_statistics)
 
-    marked = labels.select(F.col(id_col), F.col(label_col).cast("int").alias("good")).where(learn & F.col("good").isin(0, 1))
-    texts = docs.select(F.col(id_col), F.col(text_col).alias("text")).join(marked, id_col)
-    points = texts.select("good", statistics("text").alias("x")).distinct()
+    marked = labels.select(F.col(id_col), F.col(label_col).cast("int").alias("good")).where(F.col("good").isin(0, 1))
+    # The join moves statistics, not texts.
+    measured = docs.where(learn).select(F.col(id_col), statistics(text_col).alias("x"))
+    points = measured.join(marked, id_col).select("good", "x").distinct()
     size = range(len(STATISTICS))
     pairs = [(i, j) for i in size for j in size if i <= j]
     at = [F.get("x", F.lit(i)) for i in size]
