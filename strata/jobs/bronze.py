@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType
 
 from strata.plans import pipeline
-from strata.schemas import BRONZE, MAX_TEXT_LENGTH, QUARANTINE_TABLE, SOURCE_FILES
+from strata.schemas import BRONZE, MAX_TEXT_LENGTH, QUARANTINE_TABLE, SOURCE_FILES, SOURCE_LINES
 from strata.sources import extracts, tables
 from strata.sources.parquet import read_table
 
@@ -57,7 +57,17 @@ def csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     written to the quarantine table of a fresh warehouse and read back from it."""
     wh = tables.new_warehouse(spark)
     pipeline.quarantine_rejects(spark, source_lines(spark, tables_dir), wh)
-    return spark.table(wh.table("bronze", QUARANTINE_TABLE))
+    rejects = tables.scan_table(spark, wh.table("bronze", QUARANTINE_TABLE))
+    return rejects.select("file_name", "line_no", "line", "reason")
+
+
+def bronze_load_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all exported files into bronze at once; every line rejected on the way, with the fault, the
+    table it was meant for and how that table's load ended."""
+    wh = tables.new_warehouse(spark)
+    lines = pipeline.staged_lines(spark, read_table(spark, tables_dir, "export_lines", SOURCE_LINES))
+    pipeline.load_bronze(spark, lines, wh, on_error="report", quarantine=True)
+    return tables.scan_table(spark, wh.table("bronze", QUARANTINE_TABLE))
 
 
 # The same results in DuckDB SQL, for cross-checking, generated from the declared schemas.

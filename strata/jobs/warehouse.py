@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from strata.jobs import bronze as bronze_jobs
 from strata.jobs.cleaning import LOAD_TS
-from strata.jobs.star import DIM_PRODUCTS_SQL, build_dim_products
-from strata.plans import pipeline
-from strata.schemas import BRONZE, BRONZE_ORDER
+from strata.jobs.star import build_dim_products
+from strata.plans import gold, pipeline
+from strata.schemas import BRONZE, BRONZE_ORDER, SOURCE_LINES
+from strata.session import scratch_path
 from strata.sources import tables
 from strata.sources.parquet import read_table
 from strata.sources.tables import Warehouse, new_warehouse
@@ -52,6 +53,37 @@ def publish_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _view_counts(spark, pipeline.publish_gold(spark, wh))
 
 
+def gold_views_in_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the star schema over the delivered files, refresh silver from the given tables, and read
+    the star by its view names in another session: it shows the given tables."""
+    wh = new_warehouse(spark)
+    run_warehouse(spark, bronze_jobs.source_lines(spark, tables_dir), wh)
+    pipeline.publish_gold(spark, wh)
+    pipeline.load_silver(spark, given_tables(spark, tables_dir), wh, LOAD_TS)
+    reader = spark.newSession()
+    fact, customers, products = (tables.scan_table(reader, wh.view(n)) for n in ("fact_sales", "dim_customers", "dim_products"))
+    return gold.sales_star(fact, customers, products)
+
+
+def load_export_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load each base folder of exports in turn into the same bronze tables; what every table holds after
+    each load."""
+    wh = new_warehouse(spark)
+    exports = read_table(spark, tables_dir, "export_lines", SOURCE_LINES)
+    folder = F.regexp_extract("file_name", r"^(.*?)/source_(?:crm|erp)/[^/]*$", 1)
+    staged = scratch_path(spark, "exports")
+    exports.withColumn("base_folder", folder).where("base_folder <> ''").write.partitionBy("base_folder").parquet(staged)
+    lines = spark.read.schema("file_name string, line_no long, line string, base_folder string").parquet(staged)
+    rows = []
+    for (base,) in sorted(lines.select("base_folder").distinct().collect()):  # one load each
+        delivered = pipeline.lines_from_table(lines.where(F.col("base_folder") == base).drop("base_folder"))
+        for run in pipeline.load_bronze(spark, delivered, wh, on_error="report").runs:
+            held = tables.scan_table(spark, wh.table("bronze", run.table_name)).count()
+            rows.append((base, run.table_name, run.status, run.rows_rejected, held))
+    return spark.createDataFrame(
+        rows, "base_folder string, table_name string, status string, rows_rejected bigint, rows_held bigint")
+
+
 def run_warehouse(spark: SparkSession, lines: DataFrame, wh: Warehouse) -> list[pipeline.Audit]:
     """Bronze load, silver refresh and gold publish as one job; stops at the first failure."""
     bronze = pipeline.load_bronze(spark, pipeline.staged_lines(spark, lines), wh, on_error="report")
@@ -121,8 +153,3 @@ FROM ({bronze_jobs.parsed_lines_sql(t)}) p"""
 
 FULL_REFRESH_TABLE_SQL = "SELECT * FROM crm_sales_details"
 
-PUBLISH_VIEW_SQL = DIM_PRODUCTS_SQL
-
-# The bronze tables as parsed from the delivered lines; as CTEs they shadow the given tables, so
-# the silver and gold SQL above read the loaded bronze layer.
-_BRONZE_FROM_LINES = ",\n".join(f"{t} AS ({bronze_jobs.load_csv_sql(t)})" for t in BRONZE_ORDER)

@@ -170,6 +170,28 @@ def assign_surrogate_key(df: DataFrame, name: str, order_by: Sequence[Column | s
     return stored.join(F.broadcast(offset_table), PART).select(key, *[F.col(c) for c in df.columns])
 
 
+def share_bounds(df: DataFrame, value: str, parts: int) -> list:
+    """For k = 1 .. ``parts`` - 1, the least value with at least k of ``parts`` shares of all rows strictly
+    below it; NULL counts as lowest. None where no value has so many below.
+
+    The rows are counted by value, the values put in order across partitions, and the counts before
+    each one added up within its partition and over the earlier ones, so no task sees all values.
+    """
+    counted = df.groupBy(value).agg(F.count("*").alias("__strata_rows"))
+    stored, _ = pin_in_order(counted, [asc_first(value)], "values")
+    totals = sorted(map(tuple, stored.groupBy(PART).agg(F.sum("__strata_rows")).collect()))  # one row per partition
+    offsets, total = [], 0
+    for part, n in totals:
+        offsets.append((part, total))
+        total += n
+    earlier = Window.partitionBy(PART).orderBy(IDX).rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("__strata_rows").over(earlier), F.lit(0)) + F.col("__strata_offset")
+    placed = stored.join(F.broadcast(df.sparkSession.createDataFrame(offsets, f"{PART} long, __strata_offset long")), PART)
+    bounds = placed.select(value, below.alias("__strata_below")).agg(
+        *[F.min(F.when(F.col("__strata_below") * parts >= k * total, F.col(value))) for k in range(1, parts)])
+    return list(bounds.first())
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 

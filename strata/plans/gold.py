@@ -19,7 +19,14 @@ from strata.operators.dimensional import (
     lookup_attributes,
     resolve_surrogate_keys,
 )
-from strata.operators.relational import current_rows
+from strata.operators.relational import current_rows, project_rename
+
+# Where the columns of the sales fact come from.
+FACT_COLUMNS = {
+    "order_number": "sls_ord_num", "product_key": "product_key", "customer_key": "customer_key",
+    "order_date": "sls_order_dt", "shipping_date": "sls_ship_dt", "due_date": "sls_due_dt",
+    "sales_amount": "sls_sales", "quantity": "sls_quantity", "price": "sls_price",
+}
 
 
 def enrich_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
@@ -102,17 +109,17 @@ def fact_sales(
         with_product, customers, F.col("sls_cust_id"), F.col("customer_id"), "customer_key",
         max_broadcast_rows,
     )
-    return with_both.select(
-        F.col("sls_ord_num").alias("order_number"),
-        "product_key",
-        "customer_key",
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_ship_dt").alias("shipping_date"),
-        F.col("sls_due_dt").alias("due_date"),
-        F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"),
-    )
+    return project_rename(with_both, FACT_COLUMNS)
+
+
+def fact_sales_sql(sales: str, products: str, customers: str) -> str:
+    """``fact_sales`` as the text of a view over three tables, views or subqueries."""
+    def same(a: str, b: str) -> str:
+        return f"upper(rtrim({a})) = upper(rtrim({b}))"
+
+    columns = ", ".join(f"{source} AS {name}" for name, source in FACT_COLUMNS.items())
+    to_products = f"LEFT JOIN {products} ON {same('sls_prd_key', 'product_number')}"
+    return f"SELECT {columns} FROM {sales} {to_products} LEFT JOIN {customers} ON sls_cust_id = customer_id"
 
 
 def sales_star(fact: DataFrame, customers: DataFrame, products: DataFrame,

@@ -12,12 +12,12 @@ import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from strata.plans import gold, silver
-from strata.schemas import BRONZE, BRONZE_ORDER, SILVER, SILVER_ORDER, SOURCE_FILES
+from strata.schemas import BRONZE, BRONZE_ORDER, GOLD, QUARANTINE, SILVER, SILVER_ORDER, SOURCE_FILES
 from strata.session import scratch_path
 from strata.sources import extracts, tables
 from strata.sources.tables import Warehouse
@@ -159,29 +159,43 @@ def load_bronze(
         tables.truncate(spark, quarantine_table)
 
     def step(name: str, run: TableRun) -> int:
-        lines = lines_for(name)
-        files, total, worst = extracts.reject_counts(lines, name).agg(
-            F.count(F.lit(1)), F.sum("rejected"), F.max("rejected")
-        ).collect()[0]
-        if not files:
+        table = wh.table("bronze", name)
+        path, files, outcomes = tables.next_version(spark, table), Observation(), Observation()
+        lines = extracts.files_of_kind(lines_for(name), name).observe(files, F.count_if(F.col("line_no") == 1).alias("files"))
+        is_row = F.col("outcome") == "rows"
+        # One pass parses every line and writes accepted and rejected ones apart.
+        extracts.split_outcomes(lines, name).observe(
+            outcomes, F.count_if(is_row).alias("rows"), F.count_if(~is_row).alias("rejects")
+        ).write.mode("overwrite").partitionBy("outcome").parquet(path)
+        if not files.get["files"]:
             raise extracts.ExtractLoadError(f"{name}: no delivered file")
-        run.rows_rejected = int(total or 0)
-        if quarantine and run.rows_rejected:
-            extracts.reject_lines(lines, {name: SOURCE_FILES[name]}).write.insertInto(quarantine_table)
-        if (worst or 0) > max_errors:
+        rows, run.rows_rejected = int(outcomes.get["rows"]), int(outcomes.get["rejects"])
+        worst = 0
+        if run.rows_rejected:
+            rejects = spark.read.schema(QUARANTINE).parquet(f"{path}/outcome=rejects")
+            worst = rejects.groupBy("file_name").count().agg(F.max("count")).first()[0]
+            if quarantine:
+                status = FAILED if worst > max_errors else LOADED
+                rejects.withColumns({"table_name": F.lit(name), "table_status": F.lit(status)}).write.insertInto(quarantine_table)
+        if worst > max_errors:
             raise extracts.ExtractLoadError(f"{name}: a file has {worst} rejected lines")
-        return tables.full_refresh(extracts.accepted_rows(lines, name), wh.table("bronze", name))
+        if rows:
+            tables.show_version(spark, table, f"{path}/outcome=rows")
+        else:
+            tables.truncate(spark, table)
+        return rows
 
     return _run_layer("bronze", BRONZE_ORDER, step, on_error,
                       lambda n: tables.truncate(spark, wh.table("bronze", n)))
 
 
 def quarantine_rejects(spark: SparkSession, lines: DataFrame, wh: Warehouse) -> int:
-    """Replace the bronze quarantine table with every delivered line the bronze load rejects
-    (``file_name, line_no, line, reason``), checked for all kinds in one pass over the lines;
-    returns the number of lines quarantined."""
+    """Replace the bronze quarantine table with every delivered line the bronze load rejects, checked
+    for all kinds in one pass over the lines without loading them; returns the number of lines
+    quarantined."""
     table = tables.create_quarantine_table(spark, wh)
-    return tables.full_refresh(extracts.reject_lines(lines), table)
+    rejects = extracts.reject_lines(lines).withColumn("table_status", F.lit(None).cast("string"))
+    return tables.full_refresh(rejects.select(*QUARANTINE.names), table)
 
 
 def ensure_layer(spark: SparkSession, wh: Warehouse, layer: str, schemas: Mapping) -> None:
@@ -206,7 +220,8 @@ def load_silver(
 ) -> Audit:
     """Refresh the six silver tables from bronze in order, all stamped with one ``load_ts`` (the
     start of the run when not given). ``bronze_for`` gives each bronze table by name; None reads
-    the warehouse's own bronze tables."""
+    the warehouse's own bronze tables. Once all are loaded, published gold views show them too;
+    after a failure they keep showing the refresh before."""
     load_ts = load_ts or dt.datetime.now().replace(microsecond=0)
     bronze_for = bronze_for or bronze_tables(spark, wh)
     if create:
@@ -215,29 +230,68 @@ def load_silver(
     def step(name: str, run: TableRun) -> int:
         return tables.full_refresh(silver.clean(name, bronze_for(name), load_ts), wh.table("silver", name))
 
-    return _run_layer("silver", SILVER_ORDER, step, on_error,
-                      lambda n: tables.truncate(spark, wh.table("silver", n)))
+    audit = _run_layer("silver", SILVER_ORDER, step, on_error,
+                       lambda n: tables.truncate(spark, wh.table("silver", n)))
+    if audit.ok and spark.catalog.tableExists(shown_versions(wh)):
+        refresh_gold(spark, wh)
+    return audit
 
 
 GOLD_VIEWS = ["dim_customers", "dim_products", "fact_sales"]
+DIMENSIONS = {name: GOLD[name] for name in GOLD_VIEWS[:2]}
+SALES = "crm_sales_details"
 
 
-def publish_gold(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
-    """Publish the star schema as session views over the warehouse's silver tables: both
-    dimensions, then the fact, which reads the two dimension views by name."""
+def shown_versions(wh: Warehouse) -> str:
+    """The view that names the version of each table which the gold views show."""
+    return wh.table("dimensions", "shown_versions")
+
+
+def refresh_gold(spark: SparkSession, wh: Warehouse) -> None:
+    """Number both dimensions anew from the silver tables, then let all gold views show them together
+    with the sales of the same refresh.
+
+    The views change at one moment, by replacing the one view that all of them ask for versions. Until
+    then they show the refresh before, whole: new sales never meet old keys.
+    """
     def s(name: str) -> DataFrame:
-        return spark.table(wh.table("silver", name))
+        return tables.scan_table(spark, wh.table("silver", name))
+
+    dimensions = {
+        "dim_customers": gold.dim_customers(s("crm_cust_info"), s("erp_cust_az12"), s("erp_loc_a101")),
+        "dim_products": gold.dim_products(s("crm_prd_info"), s("erp_px_cat_g1v2")),
+    }
+    for name, rows in dimensions.items():
+        tables.full_refresh(rows, wh.table("dimensions", name))
+    sources = {SALES: wh.table("silver", SALES), **{n: wh.table("dimensions", n) for n in dimensions}}
+    slots = {name: tables.version_of(spark, table)[1] for name, table in sources.items()}
+    tables.publish_catalog_view(
+        spark, shown_versions(wh), "SELECT " + ", ".join(f"'{slot}' AS {name}" for name, slot in slots.items()))
+    for table in sources.values():
+        tables.pin_version(spark, table)
 
-    customers = tables.publish_view(
-        gold.dim_customers(s("crm_cust_info"), s("erp_cust_az12"), s("erp_loc_a101")),
-        wh.view("dim_customers"),
-    )
-    products = tables.publish_view(
-        gold.dim_products(s("crm_prd_info"), s("erp_px_cat_g1v2")), wh.view("dim_products")
-    )
-    fact = tables.publish_view(
-        gold.fact_sales(s("crm_sales_details"), spark.table(wh.view("dim_products")),
-                        spark.table(wh.view("dim_customers"))),
-        wh.view("fact_sales"),
-    )
-    return {"dim_customers": customers, "dim_products": products, "fact_sales": fact}
+
+def publish_gold(spark: SparkSession, wh: Warehouse) -> dict[str, DataFrame]:
+    """Publish the star schema as catalog views: both dimensions, then the fact, which reads them by name.
+
+    Any session can read them, and they follow every later ``load_silver`` without being published
+    again. Publishing again replaces them.
+    """
+    ensure_layer(spark, wh, "dimensions", DIMENSIONS)
+    sales_table = wh.table("silver", SALES)
+    if tables.version_of(spark, sales_table)[1] is None:  # filled by other means than a refresh
+        tables.full_refresh(tables.scan_table(spark, sales_table), sales_table)
+    refresh_gold(spark, wh)
+    tables.create_database(spark, wh, wh.gold)
+
+    def shown(table: str, name: str) -> str:
+        root, _ = tables.version_of(spark, table)
+        return f"(SELECT * FROM parquet.`{root}` WHERE slot = (SELECT {name} FROM {shown_versions(wh)}))"
+
+    views = {
+        name: f"SELECT {', '.join(schema.names)} FROM {shown(wh.table('dimensions', name), name)}"
+        for name, schema in DIMENSIONS.items()
+    }
+    views["fact_sales"] = gold.fact_sales_sql(
+        shown(sales_table, SALES), wh.view("dim_products"), wh.view("dim_customers"))
+    return {name: tables.publish_catalog_view(spark, wh.view(name), sql) for name, sql in views.items()}

@@ -1,7 +1,7 @@
 """Declared schemas of the three layers.
 
-Schemas are fixed up front: nothing is inferred from the data. Every text column is limited to
-50 characters in the stored bronze and silver tables (see ``strata.sources.tables``).
+Schemas are fixed up front: nothing is inferred from the data. Delivered text fields may have
+``MAX_TEXT_LENGTH`` characters; stored text has no limit.
 """
 
 from __future__ import annotations
@@ -102,6 +102,7 @@ GOLD = {
 # One row per text line of a delivered extract file.
 SOURCE_LINES = _schema(("file_name", S), ("line_no", L), ("line", S))
 
-# Rejected delivered lines with the fault: 'fields' (wrong field count) or 'value'.
-QUARANTINE = _schema(("file_name", S), ("line_no", L), ("line", S), ("reason", S))
+# Rejected delivered lines with the fault: 'fields' (wrong field count) or 'value'; with the bronze table
+# they were meant for and how its load ended, 'loaded' or 'failed' (NULL if it was not loaded).
+QUARANTINE = _schema(("table_name", S), ("table_status", S), ("file_name", S), ("line_no", L), ("line", S), ("reason", S))
 QUARANTINE_TABLE = "load_rejects"

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType
 
 from strata.schemas import BRONZE, MAX_TEXT_LENGTH, SOURCE_FILES
+from strata.session import scratch_path
 
 DEFAULT_MAX_ERRORS = 10
 
@@ -77,10 +78,14 @@ def parse_fields(fields: Column, schema: StructType) -> tuple[list[Column], Colu
     return typed, reason
 
 
+def files_of_kind(lines: DataFrame, table: str) -> DataFrame:
+    """All lines of every delivered file of ``table``'s kind."""
+    return lines.filter(F.col("file_name").endswith(SOURCE_FILES[table]))
+
+
 def lines_of_kind(lines: DataFrame, table: str) -> DataFrame:
     """Lines of every delivered file of ``table``'s kind, header lines excluded."""
-    suffix = SOURCE_FILES[table]
-    return lines.filter(F.col("file_name").endswith(suffix) & (F.col("line_no") != 1))
+    return files_of_kind(lines, table).filter(F.col("line_no") != 1)
 
 
 def _split(lines: DataFrame, *keep: str) -> DataFrame:
@@ -111,6 +116,18 @@ def accepted_rows(lines: DataFrame, table: str) -> DataFrame:
     return _split(lines_of_kind(lines, table)).select(emit_if(reason.isNull(), F.struct(*typed)))
 
 
+def split_outcomes(lines: DataFrame, table: str) -> DataFrame:
+    """Every data line of ``table``'s files, parsed once: its typed columns, ``outcome`` ('rows' or
+    'rejects'), and for rejected lines the columns of the quarantine table."""
+    of_line = ["file_name", "line_no", "line", "reason"]
+    parsed = parse_extract(lines, table)
+    rejected = F.col("reason").isNotNull()
+    return parsed.select(
+        *BRONZE[table].names, *[F.when(rejected, F.col(c)).alias(c) for c in of_line],
+        F.when(rejected, F.lit("rejects")).otherwise(F.lit("rows")).alias("outcome"),
+    )
+
+
 def reject_counts(lines: DataFrame, table: str) -> DataFrame:
     """``(file_name, lines, rejected)`` per delivered file of ``table``'s kind; ``lines`` counts
     the data lines, so a file holding only its header shows 0.
@@ -146,8 +163,8 @@ def load_extract(lines: DataFrame, table: str, max_errors: int = DEFAULT_MAX_ERR
 
 
 def reject_lines(lines: DataFrame, tables: Mapping[str, str] | None = None) -> DataFrame:
-    """Quarantine: every data line of a delivered kind that the bronze load rejects, with
-    ``file_name``, ``line_no``, the line as delivered and ``reason`` ('fields' or 'value').
+    """Every data line of a delivered kind that the bronze load rejects: ``table_name``, ``file_name``,
+    ``line_no``, the line as delivered and ``reason`` ('fields' or 'value').
 
     All kinds are checked in one pass over the lines; files of other kinds are ignored.
     """
@@ -161,7 +178,7 @@ def reject_lines(lines: DataFrame, tables: Mapping[str, str] | None = None) -> D
         _, r = parse_fields(F.col("fields"), BRONZE[table])
         is_kind = F.col("kind") == table
         reason = F.when(is_kind, r) if reason is None else reason.when(is_kind, r)
-    row = F.struct("file_name", "line_no", "line", reason.alias("reason"))
+    row = F.struct(F.col("kind").alias("table_name"), "file_name", "line_no", "line", reason.alias("reason"))
     return (
         lines.filter(F.col("line_no") != 1)
         .select("file_name", "line_no", "line", kind.alias("kind"))
@@ -185,9 +202,10 @@ def number_lines(raw: DataFrame) -> DataFrame:
     """Lines ``(file_name, line_no, line)`` numbered from 1 per file, from ``raw_text_lines``.
 
     A row's number within its split comes from its position in the split, and the lines of
-    earlier splits of the same file are counted from a small table with one row per split.
-    Nothing is collected on the driver. ``raw`` must read the same files in the same way each
-    time it is evaluated, as a file scan does.
+    earlier splits of the same file are counted beforehand, into a stored table with one row per
+    split. Spark knows that table's size and broadcasts it unless it is large, so the lines
+    themselves are not shuffled. ``raw`` must read the same files in the same way each time it is
+    evaluated, as a file scan does.
     """
     raw = raw.withColumn("pos", F.monotonically_increasing_id())
     per_block = raw.groupBy("file_name", "block_start").agg(
@@ -197,8 +215,9 @@ def number_lines(raw: DataFrame) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     per_block = per_block.withColumn("lines_before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    # One row per split: adaptive execution broadcasts this table when it is small.
-    per_block = per_block.select("file_name", "block_start", "first_pos", "lines_before")
+    path = scratch_path(raw.sparkSession, "splits")
+    per_block.select("file_name", "block_start", "first_pos", "lines_before").write.parquet(path)
+    per_block = raw.sparkSession.read.parquet(path)
     return raw.join(per_block, ["file_name", "block_start"]).select(
         "file_name",
         (F.col("lines_before") + F.col("pos") - F.col("first_pos") + 1).cast("long").alias("line_no"),

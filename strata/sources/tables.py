@@ -1,11 +1,16 @@
 """Layer tables and views: create, refresh and publish.
 
 A warehouse has three layers, each a Spark database: ``bronze`` and ``silver`` hold Parquet tables
-that every load replaces whole; ``gold`` is published as session views over silver.
+that every load replaces whole; ``gold`` holds catalog views over them.
+
+A refresh writes a table's new contents beside the old ones and then points the table to them, so a
+reader sees the old rows or the new ones, never an empty or half-written table. A table keeps three
+versions (slots) at most; a refresh writes over one that neither the table nor a gold view shows.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -22,12 +27,14 @@ class Warehouse:
     """Where the layer databases live.
 
     ``location`` is the storage folder for the databases (the session's warehouse folder when
-    None); ``prefix`` is prepended to every database and view name, so several warehouses can
-    share one catalog.
+    None); ``prefix`` is prepended to the names of the table databases, so several warehouses can
+    share one catalog. ``gold`` is the database of the published views, which readers know by name;
+    the warehouse that published last serves them.
     """
 
     location: str | None = None
     prefix: str = ""
+    gold: str = "gold"
 
     def database(self, layer: str) -> str:
         return f"{self.prefix}{layer}"
@@ -36,7 +43,7 @@ class Warehouse:
         return f"{self.database(layer)}.{name}"
 
     def view(self, name: str) -> str:
-        return f"{self.prefix}gold_{name}"
+        return f"{self.gold}.{name}"
 
 
 def column_ddl(schema: StructType) -> str:
@@ -45,11 +52,15 @@ def column_ddl(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def create_database(spark: SparkSession, wh: Warehouse, name: str) -> None:
+    location = f" LOCATION '{wh.location.rstrip('/')}/{name}.db'" if wh.location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{location}")
+
+
 def create_layer_tables(spark: SparkSession, wh: Warehouse, layer: str, schemas: dict[str, StructType]) -> None:
     """Create the layer's database if needed, then drop and recreate each of its tables."""
     db = wh.database(layer)
-    location = f" LOCATION '{wh.location.rstrip('/')}/{db}.db'" if wh.location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`{location}")
+    create_database(spark, wh, db)
     for name, schema in schemas.items():
         spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
         spark.sql(f"CREATE TABLE `{db}`.`{name}` ({column_ddl(schema)}) USING parquet")
@@ -58,12 +69,9 @@ def create_layer_tables(spark: SparkSession, wh: Warehouse, layer: str, schemas:
 def create_quarantine_table(spark: SparkSession, wh: Warehouse) -> str:
     """Create the bronze quarantine table for rejected lines unless it exists; its text is not
     length-limited, since an over-long line is one reason to quarantine it."""
-    db = wh.database("bronze")
-    location = f" LOCATION '{wh.location.rstrip('/')}/{db}.db'" if wh.location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`{location}")
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in QUARANTINE.fields)
+    create_database(spark, wh, wh.database("bronze"))
     name = wh.table("bronze", QUARANTINE_TABLE)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({column_ddl(QUARANTINE)}) USING parquet")
     return name
 
 
@@ -78,24 +86,57 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+SLOTS = ("a", "b", "c")
+PINNED = "strata.pinned"
+
+
+def version_of(spark: SparkSession, table: str) -> tuple[str, str | None]:
+    """The folder of a table's versions, and the slot its readers see (None before the first refresh)."""
+    details = spark.sql(f"DESCRIBE FORMATTED {table}").collect()
+    location = [r.data_type for r in details if r.col_name == "Location"][-1]
+    found = re.fullmatch(r"(.*)/slot=(\w)(/.*)?", location)
+    return found.group(1, 2) if found else (f"{location}-versions", None)
+
+
+def pin_version(spark: SparkSession, table: str) -> str:
+    """Keep the version that a table shows now through later refreshes, instead of the one kept before."""
+    _, slot = version_of(spark, table)
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{PINNED}' = '{slot}')")
+    return slot
+
+
+def next_version(spark: SparkSession, table: str) -> str:
+    """The folder for a table's next contents, which no reader sees yet."""
+    root, slot = version_of(spark, table)
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    return f"{root}/slot={next(s for s in SLOTS if s not in (slot, properties.get(PINNED)))}"
+
+
+def show_version(spark: SparkSession, table: str, path: str) -> None:
+    """Let a table's readers see the contents written to ``path``."""
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+
+
 def full_refresh(df: DataFrame, table: str) -> int:
     """Replace a table's whole contents with ``df``, binding columns by position, and return the
     number of rows written (counted during the write, not by a second pass).
 
-    Rerunning a load therefore never appends.
+    Rerunning a load therefore never appends. ``df`` may read the table itself.
     """
     spark = df.sparkSession
-    columns = spark.table(table).columns
-    if len(columns) != len(df.columns):
-        raise ValueError(f"{table} has {len(columns)} columns, the load has {len(df.columns)}")
-    obs = Observation(f"refresh_{table.replace('.', '_').replace('`', '')}")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(table, overwrite=True)
+    schema = scan_table(spark, table).schema
+    if len(schema) != len(df.columns):
+        raise ValueError(f"{table} has {len(schema)} columns, the load has {len(df.columns)}")
+    rows = df.toDF(*schema.names).select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema])
+    obs, path = Observation(), next_version(spark, table)
+    rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    show_version(spark, table, path)
     return int(obs.get["rows"])
 
 
 def truncate(spark: SparkSession, table: str) -> None:
     """Empty a table."""
-    spark.sql(f"TRUNCATE TABLE {table}")
+    full_refresh(scan_table(spark, table).limit(0), table)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -105,9 +146,8 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def publish_sql_view(spark: SparkSession, name: str, sql: str, persistent: bool = False) -> DataFrame:
-    """Publish SQL text as a named view, replacing an earlier one; a persistent view (``name``
-    qualified by a database) is stored in the catalog and recomputed on every read."""
-    kind = "VIEW" if persistent else "TEMPORARY VIEW"
-    spark.sql(f"CREATE OR REPLACE {kind} {name} AS {sql}")
+def publish_catalog_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
+    """Store SQL text in the catalog as view ``name`` (qualified by a database), replacing an earlier one.
+    Every session can read it, and each read runs the text anew."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
     return spark.table(name)

@@ -37,6 +37,21 @@ def test_customers_keep_the_newest_record_and_decode_codes(spark):
     ]
 
 
+def test_products_split_keys_and_hold_until_the_next_version(spark):
+    given = frame(spark, "crm_prd_info", [
+        (1, "CO-RF-FR-1", "Frame ", None, "R ", D(2011, 7, 1), D(2007, 12, 28)),
+        (2, "co-rf-FR-1 ", "Frame", 12, "s", D(2012, 7, 1), D(2008, 12, 27)),
+        (3, "CO-RF-FR-1", "Frame", 13, "", D(2013, 7, 1), None),
+        (4, "AC-HE-HL", "Helmet", 0, "T", None, D(2011, 1, 1)),
+    ])
+    assert rows(silver.silver_products(given)) == [
+        (1, "CO_RF", "FR-1", "Frame ", 0, "Road", D(2011, 7, 1), D(2012, 6, 30)),
+        (2, "co_rf", "FR-1 ", "Frame", 12, "Other Sales", D(2012, 7, 1), D(2013, 6, 30)),
+        (3, "CO_RF", "FR-1", "Frame", 13, "n/a", D(2013, 7, 1), None),
+        (4, "AC_HE", "HL", "Helmet", 0, "Touring", None, None),
+    ]
+
+
 def test_sales_repair_amounts_and_prices(spark):
     # A price is derived from the amount as delivered, so SO3 gets none.
     given = frame(spark, "crm_sales_details", [

@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from strata.jobs import bronze as bronze_jobs
-from strata.plans import pipeline
+from strata.plans import gold, pipeline, silver
 from strata.schemas import BRONZE_ORDER, SOURCE_FILES
 from strata.session import scratch_path
 from strata.sources import extracts
@@ -78,23 +78,77 @@ def test_silver_refresh_stamps_one_time_and_restarts(spark, sf0001):
         assert spark.table(wh.table("silver", r.table_name)).count() == r.rows
 
 
-def test_gold_views_read_silver_and_fact_reads_dimension_views(spark, sf0001):
+def star_rows(session, wh):
+    """Every fact with attributes that its keys find, read by view name."""
+    return session.sql(f"""
+        SELECT f.order_number, f.sales_amount, c.customer_number, p.product_number
+        FROM {wh.view('fact_sales')} f LEFT JOIN {wh.view('dim_customers')} c USING (customer_key)
+        LEFT JOIN {wh.view('dim_products')} p USING (product_key)""").collect()
+
+
+def test_published_views_follow_refreshes_in_other_sessions(spark, data_root):
     wh = fresh_warehouse(spark)
-    pipeline.load_silver(spark, lambda n: read_table(spark, sf0001, n), wh, dt.datetime(2025, 1, 1))
-    views = pipeline.publish_gold(spark, wh)
-    for name in ("dim_customers", "dim_products", "fact_sales"):
-        assert spark.catalog.tableExists(wh.view(name))
-    sales = spark.table(wh.table("silver", "crm_sales_details")).count()
-    assert views["fact_sales"].count() >= sales
-    keys = spark.table(wh.view("dim_products")).select("product_key")
-    assert keys.distinct().count() == keys.count()
+    stamp = dt.datetime(2025, 1, 1)
+
+    def given(folder, missing=None):
+        def table(name):
+            if name == missing:
+                raise FileNotFoundError(name)  # made-up failure for the test
+            return read_table(spark, os.path.join(data_root, folder), name)
+        return table
+
+    def expected(folder):
+        t = {name: silver.clean(name, given(folder)(name), stamp) for name in BRONZE_ORDER}
+        customers = gold.dim_customers(t["crm_cust_info"], t["erp_cust_az12"], t["erp_loc_a101"])
+        products = gold.dim_products(t["crm_prd_info"], t["erp_px_cat_g1v2"])
+        fact = gold.fact_sales(t["crm_sales_details"], products, customers)
+        star = gold.sales_star(fact, customers, products)
+        return star.select("order_number", "sales_amount", "customer_number", "product_number").collect()
+
+    pipeline.load_silver(spark, given("sf0.001"), wh, stamp)
+    assert set(pipeline.publish_gold(spark, wh)) == {"dim_customers", "dim_products", "fact_sales"}
+    reader = spark.newSession()
+    first = multiset(expected("sf0.001"))
+    assert multiset(star_rows(reader, wh)) == first
+    earlier = reader.table(wh.view("fact_sales"))
+    facts = earlier.count()
+
+    # A refresh that fails after replacing some tables, twice, leaves the published star whole.
+    for _ in range(2):
+        pipeline.load_silver(spark, given("odd", missing="erp_px_cat_g1v2"), wh, stamp, on_error="report")
+        assert multiset(star_rows(reader, wh)) == first
+    pipeline.load_silver(spark, given("odd"), wh, stamp)
+    assert multiset(star_rows(reader, wh)) == multiset(star_rows(spark, wh)) == multiset(expected("odd"))
+    assert earlier.count() == facts  # a query begun before keeps its rows
 
+    pipeline.publish_gold(spark, wh)  # publishing again replaces the views
+    assert multiset(star_rows(reader, wh)) == multiset(expected("odd"))
 
-def test_sql_view_replaces_and_reads_live(spark):
-    from strata.sources.tables import publish_sql_view
-    name = f"v{uuid.uuid4().hex[:8]}"
-    assert publish_sql_view(spark, name, "SELECT 1 AS a").collect()[0].a == 1
-    assert publish_sql_view(spark, name, "SELECT 2 AS a").collect()[0].a == 2
+
+def test_a_failed_load_leaves_later_tables_alone(spark, sf0001):
+    lines = bronze_jobs.source_lines(spark, sf0001)
+    wh = fresh_warehouse(spark)
+    assert pipeline.load_bronze(spark, pipeline.lines_from_table(lines), wh).ok
+    held = {n: multiset(spark.table(wh.table("bronze", n)).collect()) for n in BRONZE_ORDER}
+    reader = spark.table(wh.table("bronze", "crm_sales_details"))
+    # Lines made up for the test: a sales file with too many malformed ones, and one customer.
+    broken = [("x/source_crm/sales_details.csv", i, "header" if i == 1 else "bad") for i in range(1, 13)]
+    broken += [("x/source_crm/cust_info.csv", 1, "header"), ("x/source_crm/cust_info.csv", 2, "7,AW7,Ann,Lee,S,F,2020-01-01")]
+    broken += [("x/source_crm/prd_info.csv", 1, "header"), ("x/source_erp/LOC_A101.csv", 1, "header")]
+    lines = pipeline.lines_from_table(spark.createDataFrame(broken, "file_name string, line_no long, line string"))
+    for again in (False, True):
+        audit = pipeline.load_bronze(spark, lines, wh, on_error="report", quarantine=True)
+        if not again:
+            assert multiset(reader.collect()) == held["crm_sales_details"]  # a query begun before keeps its rows
+        assert [(r.status, r.rows, r.rows_rejected) for r in audit.runs] == [
+            ("loaded", 1, 0), ("loaded", 0, 0), ("failed", 0, 11), *[("not run", None, None)] * 3]
+        counts = [spark.table(wh.table("bronze", n)).count() for n in BRONZE_ORDER[:3]]
+        assert counts == [1, 0, 0]
+        for name in BRONZE_ORDER[3:]:
+            assert multiset(spark.table(wh.table("bronze", name)).collect()) == held[name]
+        rejects = spark.table(wh.table("bronze", "load_rejects")).collect()
+        assert {(r.table_name, r.table_status, r.line, r.reason) for r in rejects} == {("crm_sales_details", "failed", "bad", "fields")}
+        assert len(rejects) == 11
 
 
 def test_quarantine_table_holds_rejects_and_reruns_replace(spark, sf0001):
@@ -105,7 +159,8 @@ def test_quarantine_table_holds_rejects_and_reruns_replace(spark, sf0001):
     second = pipeline.quarantine_rejects(spark, lines, wh)
     stored = spark.table(wh.table("bronze", QUARANTINE_TABLE))
     assert first == second == stored.count()
-    assert multiset(stored.collect()) == multiset(extracts.reject_lines(lines).collect())
+    of_line = ["table_name", "file_name", "line_no", "line", "reason"]
+    assert multiset(stored.select(of_line).collect()) == multiset(extracts.reject_lines(lines).select(of_line).collect())
 
 
 def test_bronze_load_can_quarantine_its_rejects(spark, sf0001):
@@ -116,4 +171,5 @@ def test_bronze_load_can_quarantine_its_rejects(spark, sf0001):
         audit = pipeline.load_bronze(spark, pipeline.lines_from_table(lines), wh, quarantine=True)
     stored = spark.table(wh.table("bronze", QUARANTINE_TABLE))
     assert stored.count() == sum(r.rows_rejected for r in audit.runs)
-    assert multiset(stored.collect()) == multiset(extracts.reject_lines(lines).collect())
+    of_line = ["table_name", "file_name", "line_no", "line", "reason"]
+    assert multiset(stored.select(of_line).collect()) == multiset(extracts.reject_lines(lines).select(of_line).collect())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from strata.jobs import bronze, cleaning, profiling, star
+from strata.sources import extracts
 from tests.helpers import plan_text
 
 JOBS = [
@@ -27,6 +28,14 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert "ReadSchema: struct<cst_id:bigint>" in plan
 
 
+def test_loading_files_does_not_shuffle_their_lines(spark, tmp_path):
+    folder = tmp_path / "source_crm"
+    folder.mkdir()
+    (folder / "cust_info.csv").write_text("header\n" + "1,AW1,A,B,S,F,2020-01-01\n" * 50)
+    plan = plan_text(extracts.load_csv(spark, str(folder), "crm_cust_info"))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_lookup_filter_reaches_the_scan(spark, sf0001):
     plan = plan_text(profiling.customer_versions_lookup(spark, sf0001))
     assert "PushedFilters: [IsNotNull(cst_id), EqualTo(cst_id,11002)]" in plan
