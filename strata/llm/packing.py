@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from strata.llm.shared import table
 
 SEQUENCE_TOKENS = 2048
+MARKER = "<|endoftext|>"
 END_OF_TEXT = 1
 DOCUMENTS_PER_GROUP = 4_000
 
@@ -43,7 +44,8 @@ STRETCH = 1_000_000
 class TextEncoder:
     """Token ids of texts as little-endian 32-bit integers.
 
-    ``path`` is a byte-pair vocabulary as base64 tokens with their ranks, one per line.
+    ``path`` is a byte-pair vocabulary as base64 tokens with their ranks, one per line. The marker
+    ``<|endoftext|>`` inside a text is one token, whose id follows the vocabulary's.
     """
 
     def __init__(self, path: str) -> None:
@@ -53,8 +55,12 @@ class TextEncoder:
             tiktoken.Encoding("packing", pat_str=p, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
             for p in (PATTERN, PLAIN_PATTERN)
         )
+        self.marker = np.array([len(ranks)], "<u4").tobytes()
 
     def encode(self, text: str, stretch: int = STRETCH) -> bytes:
+        return self.marker.join(self._encode(part, stretch) for part in text.split(MARKER))
+
+    def _encode(self, text: str, stretch: int) -> bytes:
         parts, at = [], 0
         while at < len(text):
             border = BORDER.search(text, at + stretch) if len(text) - at > stretch else None

@@ -116,13 +116,12 @@ def test_packing_holds_every_token_once(spark, texts):
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    odd = [*texts, "a \t\n  b 　 c'll <|endoftext|>  "]
+    odd = [*texts, "<|endoftext|>", " two <|endoftext|><|endoftext|>\n markers", "a \t\n  b 　 c'll <|endoftext|>  "]
     rows = pack_documents(documents(spark, odd), os.path.join(folder, "byte_bpe_50k.tiktoken"), capacity=256, with_ids=True, per_group=30).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in rows:
         by_doc[r.doc_id].append((r.start, np.frombuffer(r.ids, "<u4").tolist()))
         by_sequence[r.sequence_id].append((r.offset, r.length))
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(odd):
         assert sum((ids for _, ids in sorted(by_doc[i])), []) == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
     for pieces in by_sequence.values():
