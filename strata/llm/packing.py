@@ -23,12 +23,14 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.shared import table
+from strata.llm.shared import release_memory, table
 
 SEQUENCE_TOKENS = 2048
 MARKER = "<|endoftext|>"
 END_OF_TEXT = 1
 DOCUMENTS_PER_GROUP = 4_000
+# Documents whose token ids a task holds before it hands them on.
+ROWS_AT_ONCE = 500
 
 # The vocabulary's splitting pattern. Its look-ahead only matters where white space repeats; without
 # it the pattern runs twice as fast.
@@ -126,7 +128,9 @@ def token_pieces(
     end = np.array([END_OF_TEXT], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        release_memory()
+        parts = (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, ROWS_AT_ONCE))
+        for batch in parts:
             encode = encoder(tokenizer_path).encode
             rows, start, length, crc, total, ids = [], [], [], [], [], []
             for i, text in enumerate(batch.column(1)):

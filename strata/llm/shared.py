@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,12 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Give the system back what earlier tasks of this Python worker have freed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def count_words(text: Column) -> Column:
     """Number of words of a text; zero for null. Each word becomes one character, which is counted."""
     marks = F.regexp_replace(F.coalesce(text, F.lit("")), rf"[\x20\x09-\x0D]*+{WORD}+", "x")
