@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleanse import match_key
 from strata.operators.dimensional import share_bounds
+from strata.session import scratch_path
 
 
 def profit_by_version(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -97,3 +98,46 @@ def customer_value_scores(fact: DataFrame, customers: DataFrame) -> DataFrame:
         scores[score] = sum(reached, F.lit(1))
     return known.select("customer_key", "customer_id", "last_order_date", "orders", "sales_amount",
                         *[c.alias(name) for name, c in scores.items()])
+
+
+def customer_retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Of the customers who first bought in a month, how many bought in each later one; from silver tables.
+
+    Lines without an order date or with an unknown customer are left out. Each customer is reduced to the
+    months of their purchases first, so neither repeated lines nor a customer with very many matter.
+    """
+    months = sales.where("sls_order_dt IS NOT NULL").select(
+        F.col("sls_cust_id").alias("cst_id"), F.trunc("sls_order_dt", "month").alias("order_month")).distinct()
+    bought = months.join(customers.select("cst_id"), "cst_id", "left_semi").groupBy("cst_id").agg(
+        F.min("order_month").alias("cohort_month"), F.collect_set("order_month").alias("months"))
+    active = bought.select("cohort_month", F.explode("months").alias("order_month")).groupBy("cohort_month", "order_month").agg(
+        F.count("*").alias("active_customers"))
+    cohorts = active.where("order_month = cohort_month").select("cohort_month", F.col("active_customers").alias("cohort_customers"))
+    later = F.months_between("order_month", "cohort_month").cast("int")
+    return active.join(cohorts, "cohort_month").select(
+        "cohort_month", "order_month", later.alias("months_later"), "cohort_customers", "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention"))
+
+
+def products_bought_together(sales: DataFrame) -> DataFrame:
+    """Every pair of products that share an order, with its orders, those of each product, and the lift.
+
+    Lift is how much more often the two meet than if they were bought independently. Orders with the
+    same products are counted as one basket before any pair is formed.
+    """
+    spark = sales.sparkSession
+    items = sales.select("sls_ord_num", match_key("sls_prd_key").alias("product")).dropna()
+    baskets = items.groupBy("sls_ord_num").agg(F.array_sort(F.collect_set("product")).alias("products"))
+    path = scratch_path(spark, "baskets")
+    baskets.groupBy("products").agg(F.count("*").alias("orders")).write.parquet(path)
+    baskets = spark.read.parquet(path)
+    total = baskets.agg(F.sum("orders")).first()[0]
+    single = baskets.select(F.explode("products").alias("product"), "orders").groupBy("product").agg(F.sum("orders").alias("orders"))
+    pairs = baskets.select("orders", "products", F.posexplode("products").alias("i", "product_a")).select(
+        "orders", "product_a", F.explode(F.slice("products", F.col("i") + 2, F.size("products"))).alias("product_b"))
+    together = pairs.groupBy("product_a", "product_b").agg(F.sum("orders").alias("orders_together"))
+    for side in "ab":
+        together = together.join(single.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
+    expected = F.col("orders_a").cast("double") * F.col("orders_b")
+    return together.select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                           (F.col("orders_together") * F.lit(total) / expected).alias("lift"))

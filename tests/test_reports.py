@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections import defaultdict
-from itertools import product
+from collections import Counter, defaultdict
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from strata.jobs import cleaning, reports, star
 from strata.operators.dimensional import share_bounds
 from strata.plans.reports import profit_by_version
+from strata.sources.parquet import read_table
 from tests.helpers import multiset
 
 FIRST, LAST = dt.date.min, dt.date.max
@@ -113,3 +114,33 @@ def test_profit_joins_days_instead_of_lines(spark):
     products = spark.createDataFrame([], "prd_id long, prd_key string, prd_cost int, prd_start_dt date, prd_end_dt date")
     plan = plan_text(profit_by_version(sales.union(sales), products))
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def retention(sales, customers):
+    known, months = {c.cst_id for c in customers}, defaultdict(set)
+    for s in sales:
+        if s.sls_order_dt and s.sls_cust_id in known:
+            months[s.sls_cust_id].add(s.sls_order_dt.replace(day=1))
+    active = Counter((min(m), x) for m in months.values() for x in m)
+    for (cohort, month), n in active.items():
+        later = (month.year - cohort.year) * 12 + month.month - cohort.month
+        yield cohort, month, later, active[cohort, cohort], n, n / active[cohort, cohort]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_customer_retention(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    want = retention(cleaning.silver_sales(spark, path).collect(), cleaning.silver_customers(spark, path).collect())
+    assert multiset(reports.customer_retention(spark, path).collect()) == multiset(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_products_bought_together(spark, data_root, folder):
+    path, orders = os.path.join(data_root, folder), defaultdict(set)
+    for s in read_table(spark, path, "crm_sales_details").collect():
+        if s.sls_ord_num is not None and s.sls_prd_key is not None:
+            orders[s.sls_ord_num].add(key(s.sls_prd_key))
+    single = Counter(p for o in orders.values() for p in o)
+    pairs = Counter(pair for o in orders.values() for pair in combinations(sorted(o), 2))
+    want = [(a, b, n, single[a], single[b], n * len(orders) / (single[a] * single[b])) for (a, b), n in pairs.items()]
+    assert multiset(reports.products_bought_together(spark, path).collect()) == multiset(want)
