@@ -227,13 +227,16 @@ def identify_languages(docs: DataFrame, field: LanguageField, id_col: str = "doc
     """One row per document: ``<id_col>, lang_pred, score, segments``.
 
     ``score`` is the expected share of letters in that language; ``segments`` lists the runs of words in one
-    language (``lang, words``). Texts that are null or have no letter are ``und`` with score 0. Rows that
-    repeat get the same result; an empty table gives an empty result.
+    language (``lang, words``). Texts that are null or have no letter are ``und`` with score 0, as are
+    all if no language was learnt. Rows that repeat get the same result; an empty table gives an empty result.
     """
     segment = StructType([StructField("lang", StringType()), StructField("words", LongType())])
     schema = StructType(
         [docs.schema[id_col], StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("segments", ArrayType(segment))]
     )
+    if not field.languages:
+        unknown = [F.lit(UNKNOWN), F.lit(0.0), F.array().cast(schema["segments"].dataType)]
+        return docs.select(id_col, *[c.alias(n) for c, n in zip(unknown, schema.names[1:])])
     names = np.array([*field.languages, UNKNOWN], object)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -117,7 +117,7 @@ class BlockMaxIndex:
         self.idf = idf
         examples = sorted(examples, key=lambda e: e[0])
         blank = [toxic for _, toxic, counts in examples if not counts]
-        self.prior = (sum(e[1] for e in examples) + 0.5) / (len(examples) + 1)
+        self.prior = (sum(e[1] for e in examples) + 0.5) / (len(examples) + 1) if examples else 0.0
         self.blank_score = (sum(blank) + self.prior) / (len(blank) + 1)
         examples = [e for e in examples if e[2]]
         self.ids = np.array([e[0] for e in examples], np.int64)
@@ -213,7 +213,7 @@ def score_documents(
     """Every row of ``docs`` as ``row``, with ``score`` (0 to 1) and ``evidence``, the nearest examples' ids.
 
     Null and empty texts, and others without a telling term, get the rate of toxic examples among
-    their like. Rows that repeat get the same score; an empty table gives an empty result.
+    their like; without any example every text scores 0. Rows that repeat get the same score; an empty table gives an empty result.
     """
     rows = docs.select(F.struct("*").alias("row"))
     schema = StructType([*rows.schema.fields, StructField("score", DoubleType()), StructField("evidence", ArrayType(LongType()))])

@@ -261,3 +261,11 @@ def test_empty_tables(spark):
         nearest_vectors(docs.select(F.col("doc_id").alias("vec_id"), F.array("score").alias("embedding")), F.lit(True)),
     ]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+def test_models_without_labels_blame_and_name_nothing(spark):
+    docs = documents(spark, ["Some words.", None, ""]).withColumn("lang", F.lit(None).cast("string"))
+    known, index = fit_examples(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert {r.score for r in score_documents(docs, known, index).collect()} == {0.0}
+    found = identify_languages(docs, fit_languages(docs)).collect()
+    assert [(r.lang_pred, r.score, r.segments) for r in found] == [("und", 0.0, [])] * 3
