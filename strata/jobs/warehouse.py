@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from strata.jobs import bronze as bronze_jobs
 from strata.jobs.cleaning import LOAD_TS
 from strata.jobs.star import build_dim_products
-from strata.plans import gold, pipeline
+from strata.plans import gold, pipeline, silver
 from strata.schemas import BRONZE, BRONZE_ORDER, SOURCE_LINES
 from strata.session import scratch_path
-from strata.sources import tables
+from strata.sources import extracts, tables
 from strata.sources.parquet import read_table
 from strata.sources.tables import Warehouse, new_warehouse
 
@@ -104,6 +104,29 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
 
 
+TRACE = ("file_name string, line_no bigint, reject_reason string, order_number string, product_key bigint, "
+         "customer_key bigint, sales_amount int, price int, repaired boolean")
+
+
+def sales_line_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each delivered sales line ended up: the facts made from it and whether their amounts were
+    repaired, or why it was rejected. Empty if a table failed to load."""
+    wh, lines = new_warehouse(spark), bronze_jobs.source_lines(spark, tables_dir)
+    if not all(audit.ok for audit in run_warehouse(spark, lines, wh)):
+        return spark.createDataFrame([], TRACE)
+    views = pipeline.publish_gold(spark, wh)
+    parsed = extracts.parse_extract(lines, "crm_sales_details")
+    place = ["file_name", "line_no"]
+    delivered = {"delivered_sales": F.col("sls_sales"), "delivered_price": F.col("sls_price")}
+    accepted = parsed.where("reason IS NULL").withColumns(delivered)
+    kept = [*place, *delivered]
+    facts = gold.fact_sales(silver.silver_sales(accepted, LOAD_TS, kept), views["dim_products"], views["dim_customers"], keep=kept)
+    same = F.col("sales_amount").eqNullSafe(F.col("delivered_sales")) & F.col("price").eqNullSafe(F.col("delivered_price"))
+    traced = facts.select(*place, "order_number", "product_key", "customer_key", "sales_amount", "price", (~same).alias("repaired"))
+    rejected = parsed.where("reason IS NOT NULL").select(*place, F.col("reason").alias("reject_reason"))
+    return rejected.unionByName(traced, allowMissingColumns=True)
+
+
 def load_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds and rows per bronze and silver table load, and per layer in total."""
     wh = new_warehouse(spark)

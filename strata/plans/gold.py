@@ -7,6 +7,8 @@ size has been checked.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,8 +97,9 @@ def fact_sales(
     products: DataFrame,
     customers: DataFrame,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The sales fact: every cleaned order line with both surrogate keys.
+    """The sales fact: every cleaned order line with both surrogate keys, and its columns ``keep``.
 
     Products match on the product number ignoring case and trailing spaces (always the current
     version, whatever the order date); customers on the customer id. Orphans keep NULL keys.
@@ -109,7 +112,7 @@ def fact_sales(
         with_product, customers, F.col("sls_cust_id"), F.col("customer_id"), "customer_key",
         max_broadcast_rows,
     )
-    return project_rename(with_both, FACT_COLUMNS)
+    return project_rename(with_both, {**FACT_COLUMNS, **{c: c for c in keep}})
 
 
 def fact_sales_sql(sales: str, products: str, customers: str) -> str:

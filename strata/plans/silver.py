@@ -106,8 +106,11 @@ def silver_products(crm_prd_info: DataFrame, load_ts: dt.datetime = DEFAULT_LOAD
     )
 
 
-def silver_sales(crm_sales_details: DataFrame, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
-    """Every order line with parsed dates and repaired amount and unit price.
+def silver_sales(
+    crm_sales_details: DataFrame, load_ts: dt.datetime = DEFAULT_LOAD_TS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Every order line with parsed dates and repaired amount and unit price, followed by the columns
+    ``keep`` unchanged.
 
     One projection: both repairs read the raw row, never each other's result.
     """
@@ -122,6 +125,7 @@ def silver_sales(crm_sales_details: DataFrame, load_ts: dt.datetime = DEFAULT_LO
         "sls_quantity",
         derive_unit_price("sls_sales", "sls_quantity", "sls_price").alias("sls_price"),
         load_timestamp(load_ts).alias("dwh_create_date"),
+        *keep,
     )
 
 

@@ -173,3 +173,23 @@ def test_bronze_load_can_quarantine_its_rejects(spark, sf0001):
     assert stored.count() == sum(r.rows_rejected for r in audit.runs)
     of_line = ["table_name", "file_name", "line_no", "line", "reason"]
     assert multiset(stored.select(of_line).collect()) == multiset(extracts.reject_lines(lines).select(of_line).collect())
+
+
+def test_every_sales_line_is_traced(spark, sf0001):
+    from strata.jobs import warehouse
+    traced = warehouse.sales_line_trace(spark, sf0001)
+    assert traced.columns == [c.split()[0] for c in warehouse.TRACE.split(", ")]
+    found = traced.collect()
+    lines = extracts.parse_extract(bronze_jobs.source_lines(spark, sf0001), "crm_sales_details").collect()
+    given = {(r.file_name, r.line_no): r for r in lines}
+    assert {(r.file_name, r.line_no) for r in found} == set(given)
+    assert {k for k, r in given.items() if r.reason} == {(r.file_name, r.line_no) for r in found if r.reject_reason}
+    for r in found:
+        line = given[r.file_name, r.line_no]
+        assert r.reject_reason == line.reason
+        if line.reason is None:
+            assert r.order_number == line.sls_ord_num
+            assert r.repaired == ((r.sales_amount, r.price) != (line.sls_sales, line.sls_price))
+    columns = ["order_number", "product_key", "customer_key", "sales_amount", "price"]
+    facts = spark.table("gold.fact_sales").select(columns).collect()  # published by the trace
+    assert multiset(traced.where("reject_reason IS NULL").select(columns).collect()) == multiset(facts)
