@@ -6,8 +6,8 @@ number of minhashes grows only with the square root of the number of tables. Doc
 table key are candidates, and links are confirmed on the full sets.
 
 Equal sets are joined first and go on as one document. In each table every document is paired with the
-least id and a few drawn leaders of its key, not with all others; leaders are drawn anew in each
-table, so most similar documents meet in some table or are linked through others. Where documents that
+least and the greatest id of its key, not with all others; as ids are ordered alike in all tables, a
+document meets few different ones, and most similar documents are linked through them. Where documents that
 are candidates of each other, directly or through others, are still apart after that, every such pair is compared
 by an exact join on shingles. No group of pairs or rows is ever gathered in one task.
 """
@@ -36,9 +36,9 @@ SIMILARITY_PERCENT = 75
 # least two of sixteen collections, so a table key, with probability 0.99996.
 COLLECTIONS = 16
 HASHES_EACH = 2
-DRAWN_LEADERS = 4
-# Documents on each side of one task of the exact join.
-BLOCK = 128
+# Bytes on each side of one task of the exact join. Every text counts some more, so that short ones don't crowd.
+BLOCK_BYTES = 2**20
+TEXT_BYTES = 2**11
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -112,12 +112,8 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
     open_ = bands.join(shared, "band", "left_semi").groupBy("id").agg(F.sort_array(F.collect_set("band")).alias("s"))
     keys = F.expr("flatten(transform(s, (x, i) -> transform(slice(s, i + 2, size(s)), y -> xxhash64(x, y))))")
     rows = open_.where("size(s) > 1").select("id", F.explode(keys).alias("key"))
-    drawn = [F.min(F.struct(F.xxhash64("id", "key", F.lit(i)), "id"))["id"] for i in range(DRAWN_LEADERS)]
-    leaders = rows.groupBy("key").agg(
-        F.min("id").alias("first"), F.max("id").alias("last"), F.array(F.min("id"), *drawn).alias("leaders")
-    )
-    met = rows.join(leaders.where("first < last").select("key", "leaders"), "key")
-    met = met.select("id", F.explode(F.array_distinct("leaders")).alias("other"))
+    ends = rows.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    met = rows.join(ends, "key").select("id", F.explode(F.array("first", "last")).alias("other"))
     return (
         met.where("id <> other")
         .groupBy(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
@@ -163,22 +159,22 @@ def similar_sets(sets: list[np.ndarray], others: list[np.ndarray], percent: int)
 
 
 def links_between(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """All links ``a, b`` between different components of a cluster; ``members`` holds ``id, cluster, component``.
+    """All links ``a, b`` between different components of a cluster; ``members`` holds ``id, cluster, component, bytes``.
 
     Every pair of components has one that is not the cluster's largest, so only documents outside the
     largest are compared with all others. Both sides are divided into blocks, and each two blocks
     meet in a group of their own.
     """
-    parts = members.groupBy("cluster", "component").agg(F.count("*").alias("n")).groupBy("cluster")
-    parts = parts.agg(F.sum("n").alias("all_"), F.max(F.struct("n", "component")).alias("largest"))
+    parts = members.groupBy("cluster", "component").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes")).groupBy("cluster")
+    parts = parts.agg(F.sum("n").alias("n"), F.sum("bytes").alias("all_"), F.max(F.struct("bytes", "component")).alias("largest"))
     # Two documents in a cluster have met already.
-    parts = parts.where("all_ > 2 and largest.n < all_").select(
+    parts = parts.where("n > 2 and largest.bytes < all_").select(
         "cluster",
         F.col("largest.component").alias("largest"),
-        F.ceil(F.col("all_") / BLOCK).alias("blocks"),
-        F.ceil((F.col("all_") - F.col("largest.n")) / BLOCK).alias("outer_blocks"),
+        F.ceil(F.col("all_") / BLOCK_BYTES).alias("blocks"),
+        F.ceil((F.col("all_") - F.col("largest.bytes")) / BLOCK_BYTES).alias("outer_blocks"),
     )
-    placed = members.join(parts, "cluster").join(texts, "id")
+    placed = members.join(parts, "cluster").join(texts.select("id", "text"), "id")
 
     def side(rows: DataFrame, own: str, other: str, names: list[str]) -> DataFrame:
         block = F.pmod(F.xxhash64("id"), own)
@@ -226,6 +222,7 @@ def near_duplicates(
     pairs = written(candidate_pairs(sets), "candidate-pairs")
     involved = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(involved, "id", "left_semi")
+    texts = texts.withColumn("bytes", F.octet_length("text") + F.lit(TEXT_BYTES).cast("long"))
     texts = written(texts.dropDuplicates(["id"]), "candidate-texts")
 
     # Each document's closest pair first; then only pairs that would join different components.
@@ -241,9 +238,9 @@ def near_duplicates(
     more = apart.join(confirmed(rest, texts, percent), ["a", "b"], "left_semi")
     second = _followed(first, more.select("of_a", "of_b").toDF("a", "b"))
 
-    # A document met only the leaders of its keys, so what is still apart is compared with all.
+    # A document met only the first and last of its keys, so what is still apart is compared with all.
     clusters = connected_components(apart.select("of_a", "of_b").toDF("a", "b")).toDF("component", "cluster")
-    members = first.join(clusters, "component").select("id", "cluster").join(second, "id")
+    members = first.join(clusters, "component").select("id", "cluster").join(second, "id").join(texts.select("id", "bytes"), "id")
     third = _followed(second, links_between(written(members, "clusters"), texts, percent))
 
     found = sets.select("set_digest", "id").join(third, "id", "left").select("set_digest", F.coalesce("component", "id").alias("found_"))
