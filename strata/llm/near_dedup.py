@@ -220,7 +220,8 @@ def near_duplicates(
     sets = signed.where("set_digest is not null and id is not null").groupBy("set_digest")
     sets = written(sets.agg(F.min("id").alias("id"), F.first("bands").alias("bands")), "shingle-sets")
     pairs = written(candidate_pairs(sets), "candidate-pairs")
-    involved = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
+    # Written first, so that Spark knows how few ids there are before it would shuffle all texts to them.
+    involved = written(pairs.select("a").union(pairs.select("b")).distinct().toDF("id"), "candidate-ids")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(involved, "id", "left_semi")
     texts = texts.withColumn("bytes", F.octet_length("text") + F.lit(TEXT_BYTES).cast("long"))
     texts = written(texts.dropDuplicates(["id"]), "candidate-texts")
