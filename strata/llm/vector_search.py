@@ -19,8 +19,18 @@ from strata.llm.shared import table
 CELL_WIDTH = 8
 QUERY_BLOCK = 2_048
 VECTOR_BLOCK = 16_384
-LARGEST = 2**27
 VISIT = 64
+LONG = np.iinfo(np.int64)
+
+
+def inner_products(vectors: np.ndarray, query: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Exact products of integers; those beyond 64 bits become the nearest long. ``reach`` holds their largest sizes."""
+    scores = vectors @ query  # wraps around, which is right for all results that fit
+    wide = np.flatnonzero(reach >= 2.0**62)
+    if len(wide):
+        exact = vectors[wide].astype(object) @ query.astype(object)
+        scores[wide] = [min(max(x, LONG.min), LONG.max) for x in exact]
+    return scores
 
 
 def top_of_block(
@@ -35,9 +45,13 @@ def top_of_block(
     cells = np.floor_divide(vectors, CELL_WIDTH)
     # A component lies in [cell * width, cell * width + width - 1]; only positive query components
     # gain from the upper end.
-    slack = (CELL_WIDTH - 1) * np.maximum(queries, 0).sum(axis=1)
-    bounds = (queries.astype(np.float64) @ cells.T.astype(np.float64)) * CELL_WIDTH + slack[:, None]
-    bounds += 1e-9 * np.abs(bounds) + 1  # rounding of large products
+    asked = queries.astype(np.float64)
+    slack = (CELL_WIDTH - 1) * np.maximum(asked, 0).sum(axis=1)
+    bounds = (asked @ cells.T.astype(np.float64)) * CELL_WIDTH + slack[:, None]
+    length, asked_length = np.linalg.norm(vectors.astype(np.float64), axis=1), np.linalg.norm(asked, axis=1)
+    room = CELL_WIDTH * vectors.shape[1] ** 0.5
+    bounds += 1e-9 * asked_length[:, None] * (length + room) + 1  # rounding of large products
+    np.maximum(bounds, float(LONG.min), out=bounds)
     rows, found, scores = [], [], []
     for q, bound in enumerate(bounds):
         bound[np.searchsorted(ids, own[q], "left") : np.searchsorted(ids, own[q], "right")] = -np.inf
@@ -49,8 +63,8 @@ def top_of_block(
                 left = left[np.argpartition(-bound[left], width)[:width]]
             open_[left] = False
             best_at = np.concatenate([best_at, left])
-            best_score = np.concatenate([best_score, vectors[left] @ queries[q]])
-            best = np.lexsort((best_at, -best_score))[:k]
+            best_score = np.concatenate([best_score, inner_products(vectors[left], queries[q], length[left] * asked_length[q])])
+            best = np.lexsort((best_at, ~best_score))[:k]
             best_at, best_score = best_at[best], best_score[best]
             if len(best) == k:
                 open_ &= bound >= best_score[-1]
@@ -71,17 +85,12 @@ def nearest_vectors(
 ) -> DataFrame:
     """The ``k`` highest inner products of each query: ``query_id, rank, <id_col>, score``.
 
-    Components become ``floor(scale * x)``; one beyond +-2**27 is an error, as scores could overflow. Candidates are all rows but those
-    with the query's own id; ties go to the smaller id. Vectors that are null, or hold null or
+    Components become ``floor(scale * x)``. Components and scores that no long can hold become the nearest
+    long. Candidates are all rows but those with the query's own id; ties go to the smaller id. Vectors that are null, or hold null or
     non-finite components, and rows without an id take no part; shorter vectors count as padded
     with zeros. An empty table, or one without queries, gives an empty result.
     """
-    def scaled(x: Column) -> Column:
-        value = x.cast("double") * scale
-        refused = F.raise_error(F.concat(F.lit("Vector component too large to score exactly: "), x.cast("string")))
-        return F.when((value >= -LARGEST) & (value < LARGEST + 1), F.floor(value).cast("int")).otherwise(refused.cast("int"))
-
-    whole = F.transform(vector_col, scaled)
+    whole = F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale))
     sound = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     kept = vectors.where(sound & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), whole.alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks")

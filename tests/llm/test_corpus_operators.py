@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -146,10 +147,22 @@ def test_nearest_vectors(spark):
     assert sorted(tuple(r) for r in nearest_vectors(df, F.col("vec_id") % 20 == 0, k=7).collect()) == expected
 
 
-def test_vectors_too_large_to_score_exactly_are_refused(spark):
-    df = spark.createDataFrame([(0, [1.0]), (1, [3e6])], "vec_id long, embedding array<double>")
-    with pytest.raises(Exception, match="too large to score exactly"):
-        nearest_vectors(df, F.col("vec_id") == 0).collect()
+def test_large_vectors_are_scored_exactly(spark):
+    """Products of large components that cancel out stay exact; what no long can hold becomes the nearest one."""
+    rng = np.random.default_rng(5)
+    rows = [(i, (rng.normal(size=3) * 10.0 ** rng.integers(-2, 10)).tolist()) for i in range(80)]
+    rows += [(80, [1e300, 0.0, 0.0]), (81, [-1e17, 1e17, 0.5]), (82, [1e17, 1e17, 1.0]), (83, [-1e300, 1.0, 0.0]), (84, [3e6, 0.0, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+
+    def long(x: int) -> int:
+        return min(max(x, -(2**63)), 2**63 - 1)
+
+    whole = {i: [long(math.floor(64 * x)) for x in v] for i, v in rows}
+    expected = []
+    for q in range(0, 85, 4):
+        best = sorted((-long(sum(x * y for x, y in zip(whole[q], v))), i) for i, v in whole.items() if i != q)[:9]
+        expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
+    assert sorted(tuple(r) for r in nearest_vectors(df, F.col("vec_id") % 4 == 0, k=9).collect()) == expected
 
 
 def test_repeated_text(spark):
