@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.shared import pinned
+from strata.llm.shared import written
 
 
 def _star(links: DataFrame, small: bool) -> DataFrame:
@@ -27,12 +27,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates two steps that hang neighbours on ever smaller nodes until each component is a star.
     Their number grows with the logarithm of the graph's size, and each step only joins on nodes, so
-    a node with very many links is split over tasks.
+    a node with very many links is split over tasks. Every step is written, which frees its shuffle files.
     """
-    links = pinned(links.where("a <> b").select("a", "b").distinct())
+    links = written(links.where("a <> b").select("a", "b").distinct(), "links")
     state = None
     while True:
-        links = pinned(_star(_star(links, small=False), small=True).distinct())
+        links = written(_star(_star(links, small=False), small=True).distinct(), "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state or not now[0]:
             break
