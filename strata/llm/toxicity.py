@@ -1,70 +1,80 @@
 """Toxicity scores from the nearest labelled examples.
 
-Documents and labelled examples are TF-IDF vectors over the terms that tell toxic from other examples.
-The examples lie in an inverted index whose postings are divided into blocks, each with the largest
-weight it holds. For a document the blocks are visited in the order of the cosine they could reach
-at most, until no block can reach the k-th best, so the nearest examples are exact. They vote by
-distance; the votes and a prior give the score, and the examples themselves are the evidence.
-
-The examples are a bounded sample of the labelled rows. Document frequencies are counted over all
-documents.
+Documents and labelled examples are TF-IDF vectors over all words of the examples. Words that tell toxic
+from other examples weigh more, but none is left out. Terms that many examples share are scored for all
+of them at once; the rest lies in an inverted index whose postings are divided into blocks, each with
+the largest weight it holds. Only blocks that could still reach the k-th best cosine are read, so the
+nearest examples are exact. They vote by distance; the votes and a prior give the score, and the
+examples themselves are the evidence.
+
+The examples are a bounded sample of the labelled rows, near copies taken once. Document frequencies are
+counted over all documents.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from strata.llm.near_dedup import shingle_set
-from strata.llm.shared import table, written
+from strata.llm.shared import table
 
-EXAMPLES = 20_000
-TERMS = 512
+EXAMPLES = 4_000
 NEIGHBOURS = 25
 BLOCK = 128
-# Twice the log-likelihood ratio of a term against the label: 1 in 20 million terms passes by chance. Unlike
-# chi-square it holds for rare terms, so a few copies of one toxic text do not make its odd words telling.
-LEAST_RATIO = 30.0
-# Words are also counted by their beginning, which stands for their inflected and compound forms. A
-# beginning that recurs is a term of its own: one such word may be harmless where several are not.
+# Terms in more than one of so many examples are kept as whole rows of weights.
+COMMON = 16
+# Twice the log-likelihood ratio of a term against the label, up to which it weighs as any other term: 1 in
+# 600 terms passes by chance. Unlike chi-square it holds for rare terms.
+CHANCE_RATIO = 10.0
+EMPHASIS = 5 / 3
+# Words are also counted by their beginning, which stands for their inflected and compound forms, where it
+# tells toxic from other examples. A beginning that recurs is a term of its own: one such word may be
+# harmless where several are not.
+TELLING_RATIO = 15.0
 STEMS = (4, 5)
 RECURS = 3
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def text_terms(text: str | None) -> Counter:
-    """How often each word (lower case) and how often longer words begin alike."""
+def text_terms(text: str | None, begins: set[str] | None = None) -> dict[str, int]:
+    """How often each word (lower case) and how often longer words begin alike.
+
+    ``begins`` limits the latter to words whose first letters it holds.
+    """
     words = Counter(LETTERS.findall((text or "").lower()))
-    terms = Counter(words)
+    begun: Counter = Counter()
     for word, n in words.items():
-        for size in STEMS:
-            if len(word) > size:
-                terms[word[:size] + "*"] += n
-    terms.update({f"{t}{RECURS}": 1 for t, n in terms.items() if n >= RECURS and t.endswith("*")})
-    return terms
+        if begins is None or word[: min(STEMS)] in begins:
+            for size in STEMS:
+                if len(word) > size:
+                    begun[word[:size] + "*"] += n
+    return {**words, **begun, **{f"{t}{RECURS}": 1 for t, n in begun.items() if n >= RECURS}}
 
 
 class KnownTerms:
-    """Counts only given terms, by number, which takes a fraction of the time."""
+    """Counts only given terms, by number."""
 
     def __init__(self, terms: list[str]) -> None:
         self.number = {t: i for i, t in enumerate(terms)}
-        self.begins = {t.partition("*")[0][: min(STEMS)] for t in terms}
+        self.begins = {t[: min(STEMS)] for t in terms if "*" in t}
 
-    def count(self, text: str | None) -> dict[int, int]:
-        begins, short = self.begins, min(STEMS)
-        words = [w for w in LETTERS.findall((text or "").lower()) if w[:short] in begins]
-        return {self.number[t]: n for t, n in text_terms(" ".join(words)).items() if t in self.number} if words else {}
+    def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the terms found, and how often each occurs."""
+        number = self.number
+        found = {number[t]: n for t, n in text_terms(text, self.begins).items() if t in number}
+        return np.fromiter(found.keys(), np.int64, len(found)), np.fromiter(found.values(), np.float64, len(found))
 
 
-def _term_rows(docs: DataFrame) -> DataFrame:
+def _example_terms(docs: DataFrame) -> DataFrame:
     """``id, toxic, origin, terms, counts`` of ``id, toxic, text``; near copies mostly share their ``origin``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,20 +88,15 @@ def _term_rows(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "id long, toxic int, origin long, terms array<string>, counts array<int>")
 
 
-def telling_terms(examples: DataFrame, limit: int) -> list[str]:
-    """The terms most strongly associated with the label, by likelihood ratio. Near copies count once."""
-    examples = examples.groupBy("origin", "toxic").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
-    n, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    seen = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-    seen = seen.agg(F.count("*").cast("double").alias("df"), F.sum("toxic").cast("double").alias("hits"))
-    rate = toxic / max(n, 1)
+def label_ratios(term: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
+    """Twice the log-likelihood ratio of each term, from the label of each example that holds it."""
+    df = np.bincount(term).astype(np.float64)
+    hits = np.bincount(term, toxic)
 
-    def part(hits: Column, share: float) -> Column:
-        return F.when((hits > 0) & (F.lit(share) > 0), hits * F.log(hits / F.col("df") / share)).otherwise(0)
+    def part(n: np.ndarray, expected: float) -> np.ndarray:
+        return n * np.log(np.where(n > 0, n / df / max(expected, 1e-9), 1))
 
-    ratio = 2 * (part(F.col("hits"), rate) + part(F.col("df") - F.col("hits"), 1 - rate))
-    best = seen.select("term", ratio.alias("x")).where(F.col("x") >= LEAST_RATIO)
-    return [r.term for r in best.orderBy(F.desc("x"), "term").limit(limit).collect()]
+    return 2 * (part(hits, share) + part(df - hits, 1 - share))
 
 
 def document_frequencies(docs: DataFrame, text_col: str, terms: KnownTerms) -> np.ndarray:
@@ -100,79 +105,88 @@ def document_frequencies(docs: DataFrame, text_col: str, terms: KnownTerms) -> n
         total = np.zeros(len(terms.number) + 1, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                total[[*terms.count(text.as_py()), -1]] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["term", "n"])
+                total[terms.count(text.as_py())[0]] += 1
+            total[-1] += len(batch)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["term", "n"])
 
-    rows = docs.select(text_col).mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
+    rows = docs.select(text_col).mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(len(terms.number) + 1)
-    for row in rows:
-        out[row.term] = row.n
+    out[rows["term"].to_numpy()] = rows["n"].to_numpy()
     return out
 
 
+def _ranges(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of all ranges, one after another, and the size of each range."""
+    size = end - start
+    return np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum()), size
+
+
 class BlockMaxIndex:
-    """Labelled examples by term, in blocks with their largest weights."""
-
-    def __init__(self, examples: list[tuple[int, int, dict[int, int]]], idf: np.ndarray) -> None:
-        self.idf = idf
-        examples = sorted(examples, key=lambda e: e[0])
-        blank = [toxic for _, toxic, counts in examples if not counts]
-        self.prior = (sum(e[1] for e in examples) + 0.5) / (len(examples) + 1) if examples else 0.0
-        self.blank_score = (sum(blank) + self.prior) / (len(blank) + 1)
-        examples = [e for e in examples if e[2]]
-        self.ids = np.array([e[0] for e in examples], np.int64)
-        self.toxic = np.array([e[1] for e in examples], np.float64)
-        self.blocks = -(-len(examples) // BLOCK)
-        postings: dict[int, list[tuple[int, float]]] = {}
-        for place, (_, _, counts) in enumerate(examples):
-            for term, weight in self.weights(counts).items():
-                postings.setdefault(term, []).append((place, weight))
-        self.postings = {}
-        for term, entries in postings.items():
-            place, weight = np.array([e[0] for e in entries]), np.array([e[1] for e in entries])
-            border = np.searchsorted(place, np.arange(self.blocks + 1) * BLOCK)
-            most = np.zeros(self.blocks)
-            np.maximum.at(most, place // BLOCK, weight)
-            self.postings[term] = (place, weight, border, most)
-        self.known: dict[tuple, tuple[float, list[int]]] = {}
-
-    def weights(self, counts: dict[int, int]) -> dict[int, float]:
-        """TF-IDF weights of length 1."""
-        raw = {t: (1 + np.log(n)) * self.idf[t] for t, n in counts.items()}
-        length = sum(w * w for w in raw.values()) ** 0.5
-        return {t: w / length for t, w in raw.items()}
-
-    def nearest(self, counts: dict[int, int], k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Labelled examples by term, in blocks with their largest weights.
+
+    ``place, term, count`` say how often each example (by its place in ``ids``) holds each term.
+    """
+
+    def __init__(
+        self, ids: np.ndarray, toxic: np.ndarray, place: np.ndarray, term: np.ndarray, count: np.ndarray, weight: np.ndarray,
+        prior: float, blank_score: float,
+    ) -> None:
+        self.weight, self.prior, self.blank_score = weight, prior, blank_score
+        raw = (1 + np.log(count)) * weight[term]
+        length = np.sqrt(np.bincount(place, raw * raw, len(ids)))
+        # Examples with the same heaviest term lie together, which keeps the bounds of other blocks low.
+        order = np.lexsort((term, -raw, place))
+        heaviest = term[order][np.flatnonzero(np.diff(place[order], prepend=-1))]
+        order = np.lexsort((ids, heaviest))
+        self.ids, self.toxic = ids[order], toxic[order].astype(np.float64)
+        share, place = (raw / length[place]).astype(np.float32), np.argsort(order)[place]
+        self.blocks = -(-len(ids) // BLOCK)
+
+        common = np.flatnonzero(np.bincount(term, minlength=len(weight)) * COMMON > len(ids))
+        self.row = np.full(len(weight), -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), self.blocks * BLOCK), np.float32)
+        row = self.row[term]
+        self.rows[row[row >= 0], place[row >= 0]] = share[row >= 0]
+
+        order = np.lexsort((place, term))
+        order = order[row[order] < 0]
+        self.place, self.share, term = place[order].astype(np.int32), share[order], term[order]
+        # A cell holds the postings of one term in one block.
+        block = self.place // BLOCK
+        first = np.flatnonzero(np.diff(term * self.blocks + block, prepend=-1))
+        self.start = np.r_[first, len(term)]
+        self.block = block[first]
+        self.most = np.maximum.reduceat(self.share, first) if len(first) else self.share
+        self.cells = np.searchsorted(term[first], np.arange(len(weight) + 1))
+
+    def nearest(self, term: np.ndarray, count: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the ``k`` nearest examples; ties go to the smaller id."""
-        query = [(w, *self.postings[t]) for t, w in self.weights(counts).items() if t in self.postings]
-        bound = sum((w * most for w, _, _, _, most in query), np.zeros(self.blocks))
-        best, cosine = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or (len(best) == k and bound[block] < cosine[-1] - 1e-9):
-                break
-            score = np.zeros(BLOCK)
-            for w, place, weight, border, _ in query:
-                part = slice(border[block], border[block + 1])
-                score[place[part] - block * BLOCK] += w * weight[part]
-            hit = np.flatnonzero(score)
-            best, cosine = np.r_[best, hit + block * BLOCK], np.r_[cosine, score[hit]]
-            order = np.lexsort((best, -np.round(cosine, 9)))[:k]
-            best, cosine = best[order], cosine[order]
-        return best, cosine
-
-    def score(self, counts: dict[int, int], k: int) -> tuple[float, list[int]]:
+        query = (1 + np.log(count)) * self.weight[term]
+        query = (query / np.sqrt(query @ query)).astype(np.float32)
+        row = self.row[term]
+        cosine = query[row >= 0] @ self.rows[row[row >= 0]]
+        k = min(k, len(cosine))
+        term, query = term[row < 0], query[row < 0]
+        cell, size = _ranges(self.cells[term], self.cells[term + 1])
+        query, block = np.repeat(query, size), self.block[cell]
+        bound = cosine.reshape(-1, BLOCK).max(axis=1) + np.bincount(block, query * self.most[cell], self.blocks)
+        # What the common terms give is a lower bound of every cosine.
+        open_ = (bound >= np.partition(cosine, -k)[-k] - 1e-5)[block]
+        at, size = _ranges(self.start[cell[open_]], self.start[cell[open_] + 1])
+        cosine = cosine + np.bincount(self.place[at], np.repeat(query[open_], size) * self.share[at], len(cosine))
+        hit = np.flatnonzero((cosine > 0) & (cosine >= np.partition(cosine, -k)[-k] - 1e-5))
+        best = hit[np.lexsort((self.ids[hit], -np.round(cosine[hit], 5)))][:k]
+        return best, cosine[best]
+
+    def score(self, term: np.ndarray, count: np.ndarray, k: int) -> tuple[float, list[int]]:
         """Score and the ids of the examples behind it. Without a known term: the rate of such examples."""
-        if not counts:
+        if not len(term):
             return self.blank_score, []
-        key = tuple(sorted(counts.items()))
-        if key not in self.known:
-            if len(self.known) > 100_000:
-                self.known.clear()
-            best, cosine = self.nearest(counts, k)
-            vote = 1 / (1.05 - np.minimum(cosine, 1))
-            score = (vote @ self.toxic[best] + self.prior) / (vote.sum() + 1)
-            self.known[key] = float(score), self.ids[best].tolist()
-        return self.known[key]
+        best, cosine = self.nearest(term, count, k)
+        vote = 1 / (1.05 - np.minimum(cosine, 1))
+        return float((vote @ self.toxic[best] + self.prior) / (vote.sum() + 1)), self.ids[best].tolist()
 
 
 def fit_examples(
@@ -183,7 +197,6 @@ def fit_examples(
     text_col: str = "text",
     label_col: str = "toxic",
     examples: int = EXAMPLES,
-    terms: int = TERMS,
 ) -> tuple[KnownTerms, BlockMaxIndex]:
     """Terms and index of up to ``examples`` labelled documents, drawn by a hash of their id.
 
@@ -194,17 +207,33 @@ def fit_examples(
     if may_learn is not None:
         usable = usable.where(may_learn)
     drawn = usable.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("toxic"))
-    drawn = written(drawn.orderBy(F.xxhash64("id"), "id", "toxic").limit(examples).dropDuplicates(["id"]), "examples")
+    drawn = drawn.orderBy(F.xxhash64("id"), "id", "toxic").limit(examples).groupBy("id").agg(F.min("toxic").alias("toxic"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     # At most ``examples`` rows of two numbers each.
-    texts = texts.join(F.broadcast(drawn), "id").select("id", "toxic", "text")
-    counted = written(_term_rows(texts), "example-terms")
-    known = KnownTerms(telling_terms(counted, terms))
+    found = _example_terms(texts.join(F.broadcast(drawn), "id").select("id", "toxic", "text")).toArrow()
+    found = found.sort_by([("id", "ascending"), ("origin", "ascending")])
+    toxic, filled = found["toxic"].to_numpy(), pc.list_value_length(found["terms"]).to_numpy() > 0
+    prior = (toxic.sum() + 0.5) / (len(toxic) + 1) if len(toxic) else 0.0
+    blank_score = (toxic[~filled].sum() + prior) / ((~filled).sum() + 1)
+
+    # Of near copies with the same label the first is enough; many would outvote all other neighbours.
+    kept = np.flatnonzero(filled)
+    _, first = np.unique(np.c_[found["origin"].to_numpy()[kept], toxic[kept]], axis=0, return_index=True)
+    kept = np.sort(kept[first])
+    found, toxic = found.take(pa.array(kept)), toxic[kept]
+    terms = found["terms"].combine_chunks()
+    place = pc.list_parent_indices(terms).to_numpy()
+    coded = terms.flatten().dictionary_encode()
+    term, names, count = coded.indices.to_numpy().astype(np.int64), coded.dictionary, pc.list_flatten(found["counts"]).to_numpy()
+    ratio = label_ratios(term, toxic[place], toxic.mean() if len(toxic) else 0.0)
+    use = ~pc.match_substring(names, "*").to_numpy(zero_copy_only=False) | (ratio >= TELLING_RATIO)
+    known = KnownTerms(names.filter(pa.array(use)).to_pylist())
+    posting = use[term]
+    place, term, count = place[posting], (np.cumsum(use) - 1)[term[posting]], count[posting]
+
     df = document_frequencies(docs, text_col, known)
-    pairs = F.filter(F.arrays_zip("terms", "counts"), lambda x: x["terms"].isin(list(known.number)) if known.number else F.lit(False))
-    rows = counted.select("id", "toxic", pairs.alias("pairs")).collect()
-    vectors = [(r.id, r.toxic, {known.number[p.terms]: p.counts for p in r.pairs}) for r in rows]
-    return known, BlockMaxIndex(vectors, np.log((df[-1] + 1) / (df[:-1] + 1)) + 1e-3)
+    weight = (np.log((df[-1] + 1) / (df[:-1] + 1)) + 1e-3) * (1 + EMPHASIS * np.maximum(ratio[use] - CHANCE_RATIO, 0))
+    return known, BlockMaxIndex(found["id"].to_numpy(), toxic, place, term, count, weight, prior, blank_score)
 
 
 def score_documents(
@@ -212,8 +241,8 @@ def score_documents(
 ) -> DataFrame:
     """Every row of ``docs`` as ``row``, with ``score`` (0 to 1) and ``evidence``, the nearest examples' ids.
 
-    Null and empty texts, and others without a telling term, get the rate of toxic examples among
-    their like; without any example every text scores 0. Rows that repeat get the same score; an empty table gives an empty result.
+    Null and empty texts, and others without a word that an example holds, get the rate of toxic examples
+    among their like; without any example every text scores 0. Rows that repeat get the same score; an empty table gives an empty result.
     """
     rows = docs.select(F.struct("*").alias("row"))
     schema = StructType([*rows.schema.fields, StructField("score", DoubleType()), StructField("evidence", ArrayType(LongType()))])
@@ -222,7 +251,7 @@ def score_documents(
         for batch in batches:
             found = []
             for text in batch.column(0).field(text_col):
-                found.append(index.score(known.count(text.as_py()), neighbours))
+                found.append(index.score(*known.count(text.as_py()), neighbours))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], pa.list_(pa.int64()))],
                 schema.names,
