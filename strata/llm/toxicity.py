@@ -13,7 +13,6 @@ counted over all documents.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -24,10 +23,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
+from strata.llm.language_id import split_words
 from strata.llm.near_dedup import shingle_set
 from strata.llm.shared import table
 
-EXAMPLES = 4_000
+EXAMPLES = 2_000
 NEIGHBOURS = 25
 BLOCK = 128
 # Terms in more than one of so many examples are kept as whole rows of weights.
@@ -42,43 +42,62 @@ EMPHASIS = 5 / 3
 TELLING_RATIO = 15.0
 STEMS = (4, 5)
 RECURS = 3
-LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def text_terms(text: str | None, begins: set[str] | None = None) -> dict[str, int]:
-    """How often each word (lower case) and how often longer words begin alike.
-
-    ``begins`` limits the latter to words whose first letters it holds.
-    """
-    words = Counter(LETTERS.findall((text or "").lower()))
+def text_terms(words: list[str]) -> dict[str, int]:
+    """How often each word of a text occurs, and how often longer words begin alike."""
+    counts = Counter(words)
     begun: Counter = Counter()
-    for word, n in words.items():
-        if begins is None or word[: min(STEMS)] in begins:
-            for size in STEMS:
-                if len(word) > size:
-                    begun[word[:size] + "*"] += n
-    return {**words, **begun, **{f"{t}{RECURS}": 1 for t, n in begun.items() if n >= RECURS}}
+    for word, n in counts.items():
+        for size in STEMS:
+            if len(word) > size:
+                begun[word[:size] + "*"] += n
+    return {**counts, **begun, **{f"{t}{RECURS}": 1 for t, n in begun.items() if n >= RECURS}}
 
 
 class KnownTerms:
-    """Counts only given terms, by number."""
+    """Counts only given terms, by number, in many texts at once."""
 
     def __init__(self, terms: list[str]) -> None:
-        self.number = {t: i for i, t in enumerate(terms)}
-        self.begins = {t[: min(STEMS)] for t in terms if "*" in t}
-
-    def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the terms found, and how often each occurs."""
-        number = self.number
-        found = {number[t]: n for t, n in text_terms(text, self.begins).items() if t in number}
-        return np.fromiter(found.keys(), np.int64, len(found)), np.fromiter(found.values(), np.float64, len(found))
+        self.terms = pa.array(terms, pa.string())
+        number = {t: i for i, t in enumerate(terms) if "*" in t}
+        self.recurring = np.full(len(terms), -1)
+        for term, i in number.items():
+            self.recurring[i] = number.get(f"{term}{RECURS}", -1)
+
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        return pc.fill_null(pc.index_in(words, self.terms), -1).to_numpy().astype(np.int64)
+
+    def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, term and how often that text holds it, ordered by text."""
+        sizes, words = split_words(texts)
+        coded, text, n = words.dictionary_encode(), np.repeat(np.arange(len(texts)), sizes), max(len(self.terms), 1)
+        code, length = coded.indices.to_numpy(), pc.utf8_length(coded.dictionary).to_numpy()
+        numbers = [self._numbers(coded.dictionary)]
+        for size in STEMS:
+            begins = pc.binary_join_element_wise(pc.utf8_slice_codeunits(coded.dictionary, 0, size), "*", "")
+            numbers.append(np.where(length > size, self._numbers(begins), -1))
+        found = [(text * n + number[code])[number[code] >= 0] for number in numbers]
+        key, count = np.unique(np.concatenate(found), return_counts=True)
+        text, term = np.divmod(key, n)
+        often = np.flatnonzero(count >= RECURS)
+        often = often[self.recurring[term[often]] >= 0]
+        text, term = np.r_[text, text[often]], np.r_[term, self.recurring[term[often]]]
+        order = np.argsort(text, kind="stable")
+        return text[order], term[order], np.r_[count, np.ones(len(often), np.int64)][order]
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(i, 1_000) for i in range(0, len(batch), 1_000))
 
 
 def _example_terms(docs: DataFrame) -> DataFrame:
     """``id, toxic, origin, terms, counts`` of ``id, toxic, text``; near copies mostly share their ``origin``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [text_terms(t.as_py()) for t in batch.column(2)]
+        for batch in _slices(batches):
+            sizes, words = split_words(batch.column(2))
+            found = [text_terms(words[end - n : end].to_pylist()) for n, end in zip(sizes.tolist(), np.cumsum(sizes).tolist())]
             terms = pa.array([list(f) for f in found], pa.list_(pa.string()))
             counts = pa.array([list(f.values()) for f in found], pa.list_(pa.int32()))
             least = [shingle_set((t.as_py() or "").lower().encode())[:1].view(np.int64).sum() for t in batch.column(2)]
@@ -102,16 +121,15 @@ def label_ratios(term: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarra
 def document_frequencies(docs: DataFrame, text_col: str, terms: KnownTerms) -> np.ndarray:
     """In how many documents each term occurs, over whole texts; the last entry counts the documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(terms.number) + 1, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                total[terms.count(text.as_py())[0]] += 1
+        total = np.zeros(len(terms.terms) + 1, np.int64)
+        for batch in _slices(batches):
+            total[:-1] += np.bincount(terms.count(batch.column(0))[1], minlength=len(terms.terms))
             total[-1] += len(batch)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["term", "n"])
 
     rows = docs.select(text_col).mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(len(terms.number) + 1)
+    out = np.zeros(len(terms.terms) + 1)
     out[rows["term"].to_numpy()] = rows["n"].to_numpy()
     return out
 
@@ -227,6 +245,9 @@ def fit_examples(
     term, names, count = coded.indices.to_numpy().astype(np.int64), coded.dictionary, pc.list_flatten(found["counts"]).to_numpy()
     ratio = label_ratios(term, toxic[place], toxic.mean() if len(toxic) else 0.0)
     use = ~pc.match_substring(names, "*").to_numpy(zero_copy_only=False) | (ratio >= TELLING_RATIO)
+    telling = names.filter(pa.array(use & (ratio >= TELLING_RATIO))).to_pylist()
+    # A beginning that tells only where it recurs must be counted all the same.
+    use |= pc.is_in(names, pa.array([t[: t.index("*") + 1] for t in telling if "*" in t], pa.string())).to_numpy(zero_copy_only=False)
     known = KnownTerms(names.filter(pa.array(use)).to_pylist())
     posting = use[term]
     place, term, count = place[posting], (np.cumsum(use) - 1)[term[posting]], count[posting]
@@ -248,10 +269,10 @@ def score_documents(
     schema = StructType([*rows.schema.fields, StructField("score", DoubleType()), StructField("evidence", ArrayType(LongType()))])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for text in batch.column(0).field(text_col):
-                found.append(index.score(*known.count(text.as_py()), neighbours))
+        for batch in _slices(batches):
+            text, term, count = known.count(pc.struct_field(batch.column(0), text_col))
+            border = np.searchsorted(text, np.arange(len(batch) + 1))
+            found = [index.score(term[a:b], count[a:b], neighbours) for a, b in zip(border[:-1], border[1:])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([f[0] for f in found], pa.float64()), pa.array([f[1] for f in found], pa.list_(pa.int64()))],
                 schema.names,

@@ -212,7 +212,7 @@ def test_copies_of_a_toxic_text_do_not_make_its_odd_words_telling(spark):
     docs = documents(spark, texts)
     toxic = F.when(F.col("doc_id") < 200, (F.col("doc_id") % 4 == 0).cast("int")).when(F.col("doc_id") < 220, 1)
     known, index = fit_examples(docs, docs.select("doc_id", toxic.alias("toxic")))
-    weight = {word: index.weight[known.number[word]] for word in ("awfulword", "zitherlike")}
+    weight = {word: index.weight[known.terms.index(word).as_py()] for word in ("awfulword", "zitherlike")}
     assert weight["awfulword"] > 10 * weight["zitherlike"] > 0
     assert score_documents(docs.where("doc_id = 220"), known, index).first().score < 0.5
 

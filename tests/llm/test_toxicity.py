@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from strata.llm.toxicity import fit_examples, score_documents, toxicity_scores
@@ -27,8 +28,8 @@ def test_nearest_examples_equal_brute_force(spark):
     known, index = fit_examples(docs, labels)
 
     def vector(text):
-        out = np.zeros(len(known.number))
-        term, count = known.count(text)
+        out = np.zeros(len(known.terms))
+        _, term, count = known.count(pa.array([text]))
         out[term] = (1 + np.log(count)) * index.weight[term]
         return out / np.linalg.norm(out)
 
