@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from strata.jobs import bronze, cleaning, profiling, star
+from strata.jobs import bronze, cleaning, profiling, star, warehouse
 from strata.sources import extracts
 from tests.helpers import plan_text
 
@@ -52,3 +52,7 @@ def test_single_partition_exchanges_only_merge_partial_aggregates(spark, sf0001)
         if "SinglePartition" in plan:
             # a global aggregate: each task sends one partial row, merged in one small task
             assert "HashAggregate" in plan, name
+
+
+def test_trace_splits_a_line_once_for_facts_and_once_for_rejects(spark, sf0001):
+    assert plan_text(warehouse.sales_line_trace(spark, sf0001)).count("split(line") == 2
