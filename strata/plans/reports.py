@@ -29,14 +29,13 @@ def profit_by_version(sales: DataFrame, products: DataFrame) -> DataFrame:
         F.sum(F.when(both, F.col("sls_quantity"))).alias("costed_quantity"),
     )
     # Of versions with the same validity only one can win, which bounds a product's versions by the calendar.
+    # They meet each day as one list, so the days are neither multiplied nor sorted to find the winner.
     versions = products.groupBy(match_key("prd_key").alias("key"), "prd_start_dt", "prd_end_dt").agg(
-        F.max(F.struct("prd_id", "prd_cost")).alias("best"))
-    fits = (
-        (F.col("product") == F.col("key"))
-        & (F.col("day") >= F.coalesce("prd_start_dt", "day")) & (F.col("day") <= F.coalesce("prd_end_dt", "day"))
-    )
-    costed = days.join(versions, fits, "left").groupBy(*days.columns).agg(
-        F.max(F.struct("prd_start_dt", "best.prd_id", "best.prd_cost")).alias("version"))
+        F.max(F.struct("prd_id", "prd_cost")).alias("best")
+    ).groupBy("key").agg(F.collect_list(F.struct("prd_start_dt", "best.prd_id", "best.prd_cost", "prd_end_dt")).alias("versions"))
+    day = F.col("day")
+    fitting = F.filter("versions", lambda v: (day >= F.coalesce(v.prd_start_dt, day)) & (day <= F.coalesce(v.prd_end_dt, day)))
+    costed = days.join(versions, F.col("product") == F.col("key"), "left").withColumn("version", F.array_max(fitting))
     cost = F.col("version.prd_cost")
     return costed.groupBy(F.year("day").alias("order_year"), F.col("version.prd_id").alias("prd_id")).agg(
         F.sum("lines").alias("sales_lines"), F.sum("sales").alias("sales_amount"),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
-from strata.jobs import bronze, cleaning, profiling, star, warehouse
+from strata.jobs import bronze, cleaning, profiling, reports, star, warehouse
 from strata.sources import extracts
 from tests.helpers import plan_text
 
@@ -56,3 +58,8 @@ def test_single_partition_exchanges_only_merge_partial_aggregates(spark, sf0001)
 
 def test_trace_splits_a_line_once_for_facts_and_once_for_rejects(spark, sf0001):
     assert plan_text(warehouse.sales_line_trace(spark, sf0001)).count("split(line") == 2
+
+
+def test_profit_does_not_sort_the_days_of_products(spark, sf0001):
+    plan = plan_text(reports.profit_by_product_version(spark, sf0001))
+    assert not re.search(r"SortAggregate\s*\nInput.*\nKeys \[\d+\]: \[[^\n]*day#", plan)
