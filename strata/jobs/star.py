@@ -35,12 +35,13 @@ def build_dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def build_star(spark: SparkSession, tables_dir: str) -> Star:
-    """Both dimensions (materialised once by their key numbering) and the fact that reads them."""
+def build_star(spark: SparkSession, tables_dir: str, attributes: bool = False) -> Star:
+    """Both dimensions (materialised once by their key numbering) and the fact that reads them, with the
+    ``attributes`` of its keys if asked for."""
     customers = build_dim_customers(spark, tables_dir)
     products = build_dim_products(spark, tables_dir)
     sales = silver.silver_sales(read_table(spark, tables_dir, "crm_sales_details"), LOAD_TS)
-    return Star(customers, products, gold.fact_sales(sales, products, customers))
+    return Star(customers, products, gold.fact_sales(sales, products, customers, attributes=attributes))
 
 
 def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def preview_top_dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_star_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each fact row with customer and product attributes resolved through the surrogate keys."""
-    star = build_star(spark, tables_dir)
+    star = build_star(spark, tables_dir, attributes=True)
     return gold.sales_star(star.fact_sales, star.dim_customers, star.dim_products)
 
 

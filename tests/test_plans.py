@@ -63,3 +63,7 @@ def test_trace_splits_a_line_once_for_facts_and_once_for_rejects(spark, sf0001):
 def test_profit_does_not_sort_the_days_of_products(spark, sf0001):
     plan = plan_text(reports.profit_by_product_version(spark, sf0001))
     assert not re.search(r"SortAggregate\s*\nInput.*\nKeys \[\d+\]: \[[^\n]*day#", plan)
+
+
+def test_star_view_joins_sales_once_to_each_dimension(spark, sf0001):
+    assert plan_text(star.sales_star_view(spark, sf0001)).count("Join type: LeftOuter") == 2
