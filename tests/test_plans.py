@@ -67,3 +67,7 @@ def test_profit_does_not_sort_the_days_of_products(spark, sf0001):
 
 def test_star_view_joins_sales_once_to_each_dimension(spark, sf0001):
     assert plan_text(star.sales_star_view(spark, sf0001)).count("Join type: LeftOuter") == 2
+
+
+def test_cube_joins_sales_once_to_each_dimension_for_amounts_and_for_orders(spark, sf0001):
+    assert plan_text(reports.sales_cube(spark, sf0001)).count("Join type: LeftOuter") == 4
