@@ -16,7 +16,7 @@ def profit_by_product_version(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders, quantity and sales by month, country and category, with every subtotal and the grand total."""
-    return reports.sales_cube(star.sales_star_view(spark, tables_dir))
+    return reports.sales_cube(star.sales_star_view(spark, tables_dir, products_first=True))
 
 
 def customer_value_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,13 +35,14 @@ def build_dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def build_star(spark: SparkSession, tables_dir: str, attributes: bool = False) -> Star:
+def build_star(spark: SparkSession, tables_dir: str, attributes: bool = False, products_first: bool = False) -> Star:
     """Both dimensions (materialised once by their key numbering) and the fact that reads them, with the
-    ``attributes`` of its keys if asked for."""
+    ``attributes`` of its keys if asked for. ``products_first`` is explained at ``gold.fact_sales``."""
     customers = build_dim_customers(spark, tables_dir)
     products = build_dim_products(spark, tables_dir)
     sales = silver.silver_sales(read_table(spark, tables_dir, "crm_sales_details"), LOAD_TS)
-    return Star(customers, products, gold.fact_sales(sales, products, customers, attributes=attributes))
+    return Star(customers, products, gold.fact_sales(
+        sales, products, customers, attributes=attributes, products_first=products_first))
 
 
 def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,9 +75,9 @@ def preview_top_dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preview_top(dim_products(spark, tables_dir), 10)
 
 
-def sales_star_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sales_star_view(spark: SparkSession, tables_dir: str, products_first: bool = False) -> DataFrame:
     """Each fact row with customer and product attributes resolved through the surrogate keys."""
-    star = build_star(spark, tables_dir, attributes=True)
+    star = build_star(spark, tables_dir, attributes=True, products_first=products_first)
     return gold.sales_star(star.fact_sales, star.dim_customers, star.dim_products)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strata.functions.cleanse import match_key
 from strata.operators.dimensional import share_bounds
 from strata.session import scratch_path
+from strata.sources.extracts import emit_if
 
 
 def profit_by_version(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -56,8 +57,10 @@ def sales_cube(star: DataFrame) -> DataFrame:
     Quantities and amounts are added up over the finest cells. Orders are counted from the cells that
     each one touches, so lines are shuffled once by order instead of once for each of the eight levels.
     """
-    rows = star.select(
-        F.trunc("order_date", "month").alias("order_month"), "country", "category", "order_number", "quantity", "sales_amount")
+    # Amounts and orders need different columns. Rows that are emitted whole keep all of them for both, so that
+    # Spark shuffles the lines of a large star to its dimensions once and reads that shuffle twice.
+    rows = star.select(emit_if(F.lit(True), F.struct(
+        F.trunc("order_date", "month").alias("order_month"), "country", "category", "order_number", "quantity", "sales_amount")))
     levels = list(product([False, True], repeat=len(CUBE)))
 
     def in_levels(cell: Column) -> Column:

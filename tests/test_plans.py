@@ -71,3 +71,24 @@ def test_star_view_joins_sales_once_to_each_dimension(spark, sf0001):
 
 def test_cube_joins_sales_once_to_each_dimension_for_amounts_and_for_orders(spark, sf0001):
     assert plan_text(reports.sales_cube(spark, sf0001)).count("Join type: LeftOuter") == 4
+
+
+def test_cube_shuffles_lines_to_a_large_dimension_once(spark, sf0001):
+    from pyspark.sql import functions as F
+    from strata.jobs.cleaning import LOAD_TS
+    from strata.plans import gold, reports as plans, silver
+    from strata.sources.parquet import read_table
+    sales = silver.silver_sales(read_table(spark, sf0001, "crm_sales_details"), LOAD_TS)
+    customers = spark.range(9).select(F.col("id").alias("customer_id"), F.col("id").alias("customer_key"),
+                                      *[F.lit("x").alias(c) for c in gold.CUSTOMER_ATTRIBUTES])
+    products = spark.range(9).select(F.col("id").alias("product_key"), *[F.col("id").cast("string").alias(c) for c in gold.PRODUCT_ATTRIBUTES])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = gold.fact_sales(sales, products, customers, max_broadcast_rows=0, attributes=True, products_first=True)
+        cube = plans.sales_cube(gold.sales_star(fact, customers, products))
+        cube.collect()
+        plan = plan_text(cube).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Scan parquet") == 1
